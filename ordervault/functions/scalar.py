@@ -72,3 +72,13 @@ def month_start(column: Column | str) -> Column:
     """First day of the calendar month of a timestamp, as a date."""
     column = F.col(column) if isinstance(column, str) else column
     return F.trunc(F.to_date(column), "month")
+
+
+def timestamp_ntz(value) -> Column:
+    """A fixed TIMESTAMP_NTZ literal from a ``datetime`` or ISO text.
+
+    Operations that stamp rows capture their ``now`` once as such a literal,
+    so every row and every re-execution sees the same time.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast(T.TimestampNTZType())
