@@ -350,3 +350,38 @@ SELECT check_name, column_name, CAST(violations AS BIGINT) AS violations,
        (SELECT max(violations) FROM checks) = 0 AS published
 FROM checks
 """
+
+
+# ---------------------------------------------------------------- inserts and merges into a stored table
+
+def insert_checks(batch: DataFrame, existing: DataFrame, customers: DataFrame) -> DataFrame:
+    """The order constraints an inserted batch must pass, as (check_name, column_name, violations).
+
+    The primary key also counts batch keys already present in the table.
+    """
+    clashes = (batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+               .join(existing.select("order_id"), "order_id", "left_semi")
+               .agg(F.count(F.lit(1)).alias("violations"))
+               .select(F.lit("primary_key").alias("check_name"), F.lit("order_id").alias("column_name"),
+                       "violations"))
+    return order_checks(batch, customers).unionByName(clashes)
+
+
+def append_rows(store: TableStore, name: str, batch: DataFrame, customers: DataFrame) -> DataFrame:
+    """Insert a batch into a stored orders table, all or nothing.
+
+    The batch is validated before anything becomes visible; if any check
+    finds a violation the stored table stays as it was. Returns the table
+    readers now see.
+    """
+    existing = store.read(name)
+    results = insert_checks(batch, existing, customers).collect()     # a handful of rows
+    if all(r["violations"] == 0 for r in results):
+        store.replace(name, existing.unionByName(batch.select(*existing.columns)))
+    return store.read(name)
+
+
+def upsert_orders(store: TableStore, name: str, delta: DataFrame) -> DataFrame:
+    """Merge a batch of new and changed orders into a stored table by order_id; idempotent."""
+    store.replace(name, u.merge_by_key(store.read(name), delta, "order_id"))
+    return store.read(name)
