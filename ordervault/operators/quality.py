@@ -159,6 +159,9 @@ def run_data_tests(models: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFr
     for t in tests:
         by_model.setdefault(t.model, []).append(t)
     for model, model_tests in by_model.items():
+        if model not in models:         # a model that was not built: its tests cannot run
+            errors.extend((t.model, t.column, t.test, "error", None) for t in model_tests)
+            continue
         df = models[model]
         present = {c.lower(): c for c in df.columns}
         nn_terms = []

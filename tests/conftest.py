@@ -17,7 +17,8 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", app_name="ordervault-tests",
-                            shuffle_partitions=8)
+                            shuffle_partitions=8,
+                            extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
