@@ -47,18 +47,21 @@ def table_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, source, store: TableStore) -> DataFrame:
     """Load the order tables, rebuild the models, test them, publish the mart if all pass.
 
-    The mart candidate is written beside the published mart; it is published
-    only when no declared test fails, otherwise readers keep the previous
-    mart. Returns the test results (17 rows), as evaluated once.
+    The mart candidate is written beside the published mart first, and the
+    tests run on what was written, so the mart's joins are computed once and
+    the published table is exactly the tested one. It is published only when
+    no declared test fails; otherwise readers keep the previous mart.
+    Returns the test results (17 rows), as evaluated once.
     """
     report = replicate_tables(source, store).collect()
     failed = [r["table_name"] for r in report if r["status"] != "ok"]
     if failed:
         raise RuntimeError(f"load failed for {failed}; models not rebuilt")
     landed = {name: store.read(name) for name in ("customers", "orders", "order_items")}
-    models = build_models(spark, landed, view_prefix="")
-    results = q.run_data_tests(models).collect()      # one row per declared test
+    models = build_models(spark, landed)
     candidate = store.write("mart_order_summary", models["mart_order_summary"])
+    models["mart_order_summary"] = store.read("mart_order_summary", candidate)
+    results = q.run_data_tests(models).collect()      # one row per declared test
     if not any(r["status"] == "fail" for r in results):
         store.publish("mart_order_summary", candidate)
     return spark.createDataFrame([tuple(r) for r in results], q.TEST_RESULT_SCHEMA)
