@@ -8,7 +8,7 @@ wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordervault.contracts import ORDERS
@@ -17,6 +17,7 @@ from ordervault.operators import quality as q
 from ordervault.operators import updates as u
 from ordervault.operators.aggregates import line_totals_by_order, order_totals
 from ordervault.operators.joins import existing_keys, flag_known
+from ordervault.operators.ordering import rank_and_next
 from ordervault.plans.models import mart_order_summary, stg_customers, stg_order_items, stg_orders
 from ordervault.session import new_run_dir
 from ordervault.sources.catalog import LandedTables
@@ -132,15 +133,15 @@ def order_status_versions(changes: DataFrame, orders: DataFrame) -> DataFrame:
     """Version history of each known order's status, in seq (commit) order.
 
     version is the 1-based rank by seq within the order, next_seq the seq of
-    the order's next request, and the last version is current.
+    the order's next request, and the last version is current. Ranking is
+    range-partitioned (``rank_and_next``), so an order with a large share of
+    all requests is spread over many tasks.
     """
     known = changes.join(existing_keys(orders, "order_id"), "order_id", "left_semi")
-    w = Window.partitionBy("order_id").orderBy("seq")
-    return (known.select("seq", "order_id",
-                         F.row_number().over(w).cast("int").alias("version"),
-                         F.col("new_status").alias("status"), "requested_at",
-                         F.lead("seq").over(w).alias("next_seq"))
-            .withColumn("current", F.col("next_seq").isNull()))
+    ranked = rank_and_next(known.select("seq", "order_id", "new_status", "requested_at"),
+                           "order_id", "seq", rank_col="version", next_col="next_seq")
+    return ranked.select("seq", "order_id", "version", F.col("new_status").alias("status"),
+                         "requested_at", "next_seq", F.col("next_seq").isNull().alias("current"))
 
 
 def order_status_versions_job(spark: SparkSession, root: str) -> DataFrame:

@@ -120,3 +120,17 @@ def test_project_graph_selectors(spark):
     assert ids(lineage.unused_sources(nodes, edges)) == [4]
     _, unknown = lineage.edge_report(nodes, edges)
     assert [tuple(r) for r in unknown.collect()] == [(9, 8)]
+
+
+def test_rank_and_next_spreads_a_hot_key(spark):
+    from ordervault.operators.ordering import rank_and_next
+    # made-up requests: key 7 holds most rows, so it spans several range partitions
+    rows = [(7, s) for s in range(0, 300, 3)] + [(k, s) for k in range(20) for s in (k * 1000, k * 1000 + 5)]
+    df = spark.createDataFrame(rows, "k bigint, s bigint")
+    got = {(r["k"], r["s"]): (r["rank"], r["next"]) for r in rank_and_next(df, "k", "s", 6).collect()}
+    want = {}
+    for k in {k for k, _ in rows}:
+        seqs = sorted(s for kk, s in rows if kk == k)
+        for i, s in enumerate(seqs):
+            want[(k, s)] = (i + 1, seqs[i + 1] if i + 1 < len(seqs) else None)
+    assert got == want
