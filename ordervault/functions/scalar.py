@@ -63,9 +63,9 @@ def not_found_message(order_id: Column | str = "order_id") -> Column:
 
 
 def normalized_email(column: Column | str = "email") -> Column:
-    """E-mail with surrounding white space removed, then lower-cased."""
+    """E-mail with surrounding white space (any Unicode space) removed, then lower-cased."""
     column = F.col(column) if isinstance(column, str) else column
-    return F.lower(F.regexp_replace(column, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(column, r"(?U)^\s+|\s+$", ""))
 
 
 def month_start(column: Column | str) -> Column:

@@ -16,7 +16,9 @@ from ordervault.operators import quality as q
 from ordervault.operators.aggregates import order_totals
 from ordervault.plans.models import (mart_order_summary, stg_customers, stg_order_items,
                                      stg_orders)
+from ordervault.session import new_run_dir
 from ordervault.sources.catalog import LandedTables
+from ordervault.sources.store import TableStore
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount", "updated_at"]
 
@@ -199,9 +201,23 @@ def clean_orders(orders: DataFrame, reasons: DataFrame) -> DataFrame:
     return orders.join(reasons.select("order_id"), "order_id", "left_anti").dropDuplicates(["order_id"])
 
 
+def quarantine(store: TableStore, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Store the clean orders (once per id) and the quarantined rows with their reasons.
+
+    Returns the distinct (order_id, reason) pairs of the stored quarantine.
+    """
+    reasons = quarantine_reasons(orders, customers)
+    store.create_namespace()
+    store.replace("orders_quarantined", orders.join(reasons, "order_id"))
+    stored = store.read("orders_quarantined")
+    store.replace("orders_clean", clean_orders(orders, stored.select("order_id", "reason")))
+    return stored.select("order_id", "reason").distinct()
+
+
 def quarantine_bad_orders_job(spark: SparkSession, root: str) -> DataFrame:
     t = LandedTables(spark, root)
-    return quarantine_reasons(t.orders, t.customers)
+    store = TableStore(spark, new_run_dir(spark, "quarantine"))
+    return quarantine(store, t.orders.select(*ORDER_COLUMNS), t.customers)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordervault.operators import graph as g
+from ordervault.session import new_run_dir
 from ordervault.sources.catalog import LandedTables
+from ordervault.sources.store import TableStore
 
 ORDERS_SOURCE = "oms.orders"
 CUSTOMERS_SOURCE = "oms.customers"
@@ -288,7 +290,12 @@ def lineage_components_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lineage_edges_job(spark: SparkSession, root: str) -> DataFrame:
+    """The clean edge table; edges naming an unknown node are stored as a report beside it."""
     nodes, edges = _graph(spark, root)
+    _, unknown = edge_report(nodes, edges)
+    store = TableStore(spark, new_run_dir(spark, "lineage-edges"))
+    store.create_namespace()
+    store.replace("unknown_node_edges", unknown)
     return lineage_edges(nodes, edges)
 
 
