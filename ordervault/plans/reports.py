@@ -261,3 +261,79 @@ SELECT coalesce(m.order_id, l.order_id) AS order_id, m.order_id IS NOT NULL AS i
 FROM mart m FULL JOIN legacy l ON m.order_id = l.order_id
 WHERE (m.order_id IS NULL) <> (l.order_id IS NULL) OR m.item_count IS DISTINCT FROM l.line_count
 """
+
+
+# ---------------------------------------------------------------- pricing and freshness
+
+def price_discount_summary(products: DataFrame, items: DataFrame) -> DataFrame:
+    """Per catalogue product: lines sold at, below and above list price, and the discount given.
+
+    Lines are first reduced per (product, unit price), so a product on a
+    large share of all lines becomes a handful of rows before it meets the
+    catalogue. discount_value = sum of (list price - unit price) x quantity
+    over lines sold below list price. Lines of unknown products are left out;
+    products without lines report zeros.
+    """
+    per_price = (items.groupBy("product_id", "unit_price")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q")))
+    p = products.select("product_id", "product_name", F.col("price").alias("list_price"))
+    joined = p.join(per_price, "product_id", "left")
+    below = F.col("unit_price") < F.col("list_price")
+    zero = F.lit(0).cast("bigint")
+    return (joined.groupBy("product_id", "product_name", "list_price")
+            .agg(F.coalesce(F.sum(F.when(F.col("unit_price") == F.col("list_price"), F.col("n"))), zero)
+                 .alias("lines_at_list"),
+                 F.coalesce(F.sum(F.when(below, F.col("n"))), zero).alias("lines_below_list"),
+                 F.coalesce(F.sum(F.when(F.col("unit_price") > F.col("list_price"), F.col("n"))), zero)
+                 .alias("lines_above_list"),
+                 F.coalesce(F.sum(F.when(below, (F.col("list_price") - F.col("unit_price")) * F.col("q"))),
+                            _zero_money()).cast("decimal(38,2)").alias("discount_value")))
+
+
+def stale_order_status(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Orders whose newest change request (highest seq) was requested after the stored updated_at.
+
+    Such an order's stored status predates a change that was asked for; a
+    NULL updated_at counts as stale. One row per order id.
+    """
+    latest = (changes.groupBy("order_id")
+              .agg(F.max_by(F.struct("new_status", "requested_at"), "seq").alias("w"))
+              .select("order_id", F.col("w.new_status").alias("requested_status"),
+                      F.col("w.requested_at").alias("requested_at")))
+    stored = distinct_orders(orders, "status", "updated_at")
+    return (stored.join(latest, "order_id")
+            .where(F.col("updated_at").isNull() | (F.col("requested_at") > F.col("updated_at")))
+            .select("order_id", F.col("status").alias("stored_status"), "updated_at",
+                    "requested_status", "requested_at"))
+
+
+def price_discount_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    t = LandedTables(spark, root)
+    return price_discount_summary(t.products, t.order_items)
+
+
+def stale_order_status_job(spark: SparkSession, root: str) -> DataFrame:
+    t = LandedTables(spark, root)
+    return stale_order_status(t.orders, t.status_changes)
+
+
+PRICE_DISCOUNT_SUMMARY_SQL = """
+SELECT p.product_id, p.product_name, p.price AS list_price,
+       count(*) FILTER (WHERE i.unit_price = p.price) AS lines_at_list,
+       count(*) FILTER (WHERE i.unit_price < p.price) AS lines_below_list,
+       count(*) FILTER (WHERE i.unit_price > p.price) AS lines_above_list,
+       CAST(coalesce(sum((p.price - i.unit_price) * i.quantity) FILTER (WHERE i.unit_price < p.price), 0)
+            AS DECIMAL(38,2)) AS discount_value
+FROM shop_products p LEFT JOIN shop_order_items i ON i.product_id = p.product_id
+GROUP BY p.product_id, p.product_name, p.price
+"""
+
+STALE_ORDER_STATUS_SQL = """
+WITH latest AS (SELECT order_id, arg_max({'s': new_status}, seq).s AS requested_status,
+                       arg_max(requested_at, seq) AS requested_at
+                FROM status_changes GROUP BY order_id),
+o AS (SELECT DISTINCT order_id, status, updated_at FROM shop_orders)
+SELECT o.order_id, o.status AS stored_status, o.updated_at, l.requested_status, l.requested_at
+FROM o JOIN latest l USING (order_id)
+WHERE o.updated_at IS NULL OR l.requested_at > o.updated_at
+"""
