@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordervault.contracts import CONTRACTS, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from ordervault.contracts import CONTRACTS, CUSTOMERS, ORDERS, PRODUCTS
 from ordervault.functions.scalar import exceeds_width, utf8_bytes
 from ordervault.operators import quality as q
 from ordervault.operators.aggregates import order_totals

@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from ordervault.contracts import KNOWN_STATUSES
 from ordervault.functions.scalar import line_total, month_start, normalized_email
-from ordervault.operators.aggregates import order_item_agg
 from ordervault.plans.models import (mart_order_summary, stg_customers, stg_order_items,
                                      stg_orders, v_order_summary)
 from ordervault.sources.catalog import LandedTables
 
 
-
 def _zero_money():
     return F.lit(0).cast("decimal(38,2)")
 
