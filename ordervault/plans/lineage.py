@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordervault.operators import graph as g
+from ordervault.plans.models import MODEL_INPUTS
 from ordervault.session import new_run_dir
 from ordervault.sources.catalog import LandedTables
 from ordervault.sources.store import TableStore
@@ -52,6 +53,37 @@ def lineage_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return e.select(F.col("src_node_id").alias("src"), F.col("dst_node_id").alias("dst"))
 
 
+def edges_from_inputs(models: DataFrame) -> DataFrame:
+    """Edges from each node's declared inputs: ``node_id, depends_on array<bigint>`` -> (src, dst)."""
+    return (models.select(F.explode("depends_on").alias("src"), F.col("node_id").alias("dst"))
+            .distinct())
+
+
+# Landed tables the models read, by the warehouse name the models use.
+PROJECT_SOURCES = {"customers": "oms.customers", "products": "oms.products",
+                   "orders": "oms.orders", "order_items": "oms.order_items"}
+PROJECT_TAGS = {"mart_order_summary": ["orders", "mart"]}
+
+
+def project_graph(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """The lineage graph of this package's own models, as ``model_nodes`` and ``model_edges``.
+
+    Nodes are the four landed sources and the four models of
+    ``ordervault.plans.models``; edges come from each model's declared inputs.
+    """
+    names = list(PROJECT_SOURCES.values()) + list(MODEL_INPUTS)
+    ids = {name: i + 1 for i, name in enumerate(names)}
+    rows = [(ids[n], n, "source", "models/staging/sources.yml", []) for n in PROJECT_SOURCES.values()]
+    rows += [(ids[m], m, "model",
+              f"models/{'marts' if m.startswith('mart') else 'staging'}/{m}.sql", PROJECT_TAGS.get(m, []))
+             for m in MODEL_INPUTS]
+    nodes = spark.createDataFrame(rows, "node_id bigint, name string, resource_type string, path string, "
+                                        "tags array<string>")
+    inputs = [(ids[m], [ids[PROJECT_SOURCES.get(d, d)] for d in deps]) for m, deps in MODEL_INPUTS.items()]
+    declared = spark.createDataFrame(inputs, "node_id bigint, depends_on array<bigint>")
+    return nodes, edges_from_inputs(declared)
+
+
 # ---------------------------------------------------------------- selectors
 
 def named(nodes: DataFrame, *names: str) -> DataFrame:

@@ -134,3 +134,20 @@ def test_rank_and_next_spreads_a_hot_key(spark):
         for i, s in enumerate(seqs):
             want[(k, s)] = (i + 1, seqs[i + 1] if i + 1 < len(seqs) else None)
     assert got == want
+
+
+def test_own_project_graph(spark):
+    nodes, edges = lineage.project_graph(spark)
+    e = lineage.graph_edges(nodes, edges)
+    names = {r["node_id"]: r["name"] for r in nodes.collect()}
+
+    def named(df):
+        return sorted(names[r["node_id"]] for r in df.collect())
+    assert edges.count() == 6 and nodes.count() == 8
+    mart = lineage.tagged(nodes, "mart")
+    assert named(lineage.upstream(e, mart)) == sorted(
+        ["oms.customers", "oms.orders", "oms.order_items", "stg_customers", "stg_orders",
+         "stg_order_items", "mart_order_summary"])
+    assert named(lineage.unused_sources(nodes, edges)) == ["oms.products"]
+    assert named(lineage.neighbours(e, lineage.named(nodes, "stg_orders"))) == \
+        ["mart_order_summary", "oms.orders", "stg_orders"]
