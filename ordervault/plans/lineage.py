@@ -129,6 +129,18 @@ def upstream(edges: DataFrame, selection: DataFrame, depth: int | None = None) -
     return g.bfs(g.reverse(edges, "node_id"), selection, "node_id", max_depth=depth)
 
 
+def downstream_of_all(edges: DataFrame, starts: DataFrame, selections: int) -> DataFrame:
+    """Nodes in ``m+`` of every one of ``selections`` selections.
+
+    ``starts`` holds ``node_id, selection``: each start node with the
+    selection it belongs to. One search runs for all selections at once,
+    each start carrying its selection.
+    """
+    reached = g.bfs(edges, starts, "node_id", origin=["selection"])
+    return (reached.groupBy("node_id").agg(F.countDistinct("selection").alias("_hits"))
+            .where(F.col("_hits") == selections).select("node_id"))
+
+
 def around(edges: DataFrame, selection: DataFrame, up: int | None = None,
            down: int | None = None) -> DataFrame:
     """``+m+``: ancestors and descendants (not siblings), the selection included."""
@@ -291,9 +303,9 @@ def select_union_job(spark: SparkSession, root: str) -> DataFrame:
 
 def select_intersection_job(spark: SparkSession, root: str) -> DataFrame:
     nodes, edges = _graph(spark, root)
-    e = graph_edges(nodes, edges)
-    return both(downstream(e, named(nodes, ORDERS_SOURCE)).select("node_id"),
-                downstream(e, named(nodes, CUSTOMERS_SOURCE)).select("node_id"))
+    names = [ORDERS_SOURCE, CUSTOMERS_SOURCE]
+    starts = nodes.where(F.col("name").isin(*names)).select("node_id", F.col("name").alias("selection"))
+    return downstream_of_all(graph_edges(nodes, edges), starts, len(names))
 
 
 def impact_of_source_change_job(spark: SparkSession, root: str) -> DataFrame:

@@ -151,3 +151,19 @@ def test_own_project_graph(spark):
     assert named(lineage.unused_sources(nodes, edges)) == ["oms.products"]
     assert named(lineage.neighbours(e, lineage.named(nodes, "stg_orders"))) == \
         ["mart_order_summary", "oms.orders", "stg_orders"]
+
+
+@pytest.mark.parametrize("seed", [9, 10])
+def test_tagged_search_from_filtered_starts(spark, seed):
+    # The starts come through a filter on the tag column itself; more rounds
+    # than are kept apart before folding make the search fold its visited set.
+    edges = {(i, i + 1) for i in range(20)} | random_graph(seed, n=22, m=12)
+    starts = spark.createDataFrame([(0, "a"), (3, "b"), (7, "c")], "node_id bigint, tag string") \
+        .where(F.col("tag").isin("a", "b"))
+    got = {(r["tag"], r["node_id"]): r["distance"]
+           for r in g.bfs(frame(spark, edges), starts, origin=["tag"]).collect()}
+    want = {(t, v): d for t, s in [("a", 0), ("b", 3)] for v, d in py_bfs(edges, [s]).items()}
+    assert got == want
+    both = {r["node_id"] for r in lineage.downstream_of_all(
+        frame(spark, edges), starts.select("node_id", F.col("tag").alias("selection")), 2).collect()}
+    assert both == set(py_bfs(edges, [0])) & set(py_bfs(edges, [3]))
