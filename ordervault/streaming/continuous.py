@@ -4,7 +4,9 @@ Each job reads its input as a file stream, handles every micro-batch with
 the same set-based operators as the batch jobs, and appends the batch's
 result to a :class:`BatchLog` (exactly once per batch id). The current table
 is the log merged on read. Progress lives in the query's checkpoint folder,
-so a stopped job resumes from its last committed batch.
+so a stopped job resumes from its last committed batch. Every log is told
+how it merges, and folds itself into a base every ``compact_every`` batches
+(:data:`COMPACT_EVERY` by default).
 
 - ``order_line_totals``: per-batch partial aggregates per order; the
   current totals are their sum. No streaming state is needed.
@@ -31,10 +33,13 @@ from ordervault.functions.scalar import timestamp_ntz
 from ordervault.operators import updates as u
 from ordervault.operators.aggregates import order_item_agg
 from ordervault.operators.joins import existing_keys
-from ordervault.streaming.log import BatchLog
+from ordervault.streaming.log import BatchLog, appended, newest, summing
 
 ORDER_COLUMNS = u.ORDER_COLUMNS
 
+# Batches a log may hold above its base before it folds them into a new base.
+COMPACT_EVERY = 100
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,14 +68,19 @@ ORDER_TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def order_line_totals(spark: SparkSession, lines: DataFrame, log_root: str, checkpoint: str) -> BatchLog:
-    log = BatchLog(spark, log_root, ORDER_TOTALS_SCHEMA)
+ORDER_TOTALS_MEASURES = ["item_count", "total_quantity", "items_total_amount"]
+
+
+def order_line_totals(spark: SparkSession, lines: DataFrame, log_root: str, checkpoint: str,
+                      compact_every: int = COMPACT_EVERY) -> BatchLog:
+    log = BatchLog(spark, log_root, ORDER_TOTALS_SCHEMA,
+                   summing(["order_id"], ORDER_TOTALS_MEASURES, ORDER_TOTALS_SCHEMA), compact_every)
     run_available(lines, log.sink(lambda batch, _: order_item_agg(batch)), checkpoint)
     return log
 
 
 def current_order_line_totals(log: BatchLog) -> DataFrame:
-    return log.summed(["order_id"], ["item_count", "total_quantity", "items_total_amount"])
+    return log.summed(["order_id"], ORDER_TOTALS_MEASURES)
 
 
 # ---------------------------------------------------------------- status changes
@@ -91,10 +101,10 @@ REJECTED_SCHEMA = T.StructType([
 
 
 def status_changes(spark: SparkSession, orders: DataFrame, changes: DataFrame, log_root: str,
-                   checkpoint: str, now=None) -> tuple[BatchLog, BatchLog]:
+                   checkpoint: str, now=None, compact_every: int = COMPACT_EVERY) -> tuple[BatchLog, BatchLog]:
     """Apply change requests as they arrive; ``now`` stamps changes (default: each batch's time)."""
-    winners = BatchLog(spark, f"{log_root}/winners", WINNER_SCHEMA)
-    rejected = BatchLog(spark, f"{log_root}/rejected", REJECTED_SCHEMA)
+    winners = BatchLog(spark, f"{log_root}/winners", WINNER_SCHEMA, newest(["order_id"], "seq"), compact_every)
+    rejected = BatchLog(spark, f"{log_root}/rejected", REJECTED_SCHEMA, appended, compact_every)
     known_ids = existing_keys(orders, "order_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -130,8 +140,10 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
-def daily_order_counts(spark: SparkSession, orders: DataFrame, log_root: str, checkpoint: str) -> BatchLog:
-    log = BatchLog(spark, log_root, DAILY_SCHEMA)
+def daily_order_counts(spark: SparkSession, orders: DataFrame, log_root: str, checkpoint: str,
+                       compact_every: int = COMPACT_EVERY) -> BatchLog:
+    log = BatchLog(spark, log_root, DAILY_SCHEMA, summing(["order_day", "status"], ["n_orders"], DAILY_SCHEMA),
+                   compact_every)
     first_seen = orders.dropDuplicates(["order_id"])
 
     def counts(batch: DataFrame, _: int) -> DataFrame:
@@ -148,8 +160,8 @@ def current_daily_order_counts(log: BatchLog) -> DataFrame:
 # ---------------------------------------------------------------- orders upsert
 
 def orders_upsert(spark: SparkSession, orders: DataFrame, log_root: str, checkpoint: str,
-                  schema: T.StructType) -> BatchLog:
-    log = BatchLog(spark, log_root, schema)
+                  schema: T.StructType, compact_every: int = COMPACT_EVERY) -> BatchLog:
+    log = BatchLog(spark, log_root, schema, newest(["order_id"]), compact_every)
     run_available(orders, log.sink(lambda batch, _: batch.dropDuplicates(["order_id"])), checkpoint)
     return log
 
@@ -167,8 +179,8 @@ RECALC_SCHEMA = T.StructType([
 
 
 def recalc_requests(spark: SparkSession, orders: DataFrame, items: DataFrame, requests: DataFrame,
-                    log_root: str, checkpoint: str) -> BatchLog:
-    log = BatchLog(spark, log_root, RECALC_SCHEMA)
+                    log_root: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> BatchLog:
+    log = BatchLog(spark, log_root, RECALC_SCHEMA, newest(["order_id"]), compact_every)
     known_ids = existing_keys(orders, "order_id")
 
     def totals(batch: DataFrame, _: int) -> DataFrame:

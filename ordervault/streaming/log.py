@@ -14,7 +14,14 @@ already exists is skipped; one that stopped part-way is overwritten.
 
 The log grows by one small folder per batch; ``compact`` folds it into a
 single published base version (see :class:`TableStore`), after which reads
-touch only the base and the batches written since.
+touch only the base and the batches written since. A log built with a
+``merge`` (how its rows combine: :func:`summing` or :func:`newest`) and
+``compact_every`` compacts itself after a commit leaves that many batches
+above the base, so a long-running job's reads stay bounded by the base plus
+at most ``compact_every`` batches. Compaction rewrites the merged table, so
+``compact_every`` trades that rewrite against the number of small folders
+each read opens. A crash during compaction leaves the old base published;
+the next commit compacts again.
 """
 
 from __future__ import annotations
@@ -31,13 +38,47 @@ BATCH_COLUMN = "_batch"
 COMMITTED = "_committed"
 
 
+def newest_rows(rows: DataFrame, keys: list[str], order: str = BATCH_COLUMN) -> DataFrame:
+    """Newest logged row per key (highest ``order``, then highest batch), without the batch column."""
+    others = [c for c in rows.columns if c not in keys]
+    # max_by is decomposable: a key logged in many batches is reduced map-side
+    best = (rows.groupBy(*keys)
+            .agg(F.max_by(F.struct(*others), F.struct(order, BATCH_COLUMN)).alias("_w")))
+    return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others]).drop(BATCH_COLUMN)
+
+
+def summed_rows(rows: DataFrame, keys: list[str], measures: list[str], schema: T.StructType) -> DataFrame:
+    """Sum of logged partial aggregates per key, each measure kept at its logged type."""
+    types = {f.name: f.dataType for f in schema.fields}
+    return rows.groupBy(*keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures])
+
+
+def newest(keys: list[str], order: str = BATCH_COLUMN) -> Callable[[DataFrame], DataFrame]:
+    """Merge for logs read as the newest row per key."""
+    return lambda rows: newest_rows(rows, keys, order)
+
+
+def summing(keys: list[str], measures: list[str], schema: T.StructType) -> Callable[[DataFrame], DataFrame]:
+    """Merge for logs read as sums of partial aggregates."""
+    return lambda rows: summed_rows(rows, keys, measures, schema)
+
+
+def appended(rows: DataFrame) -> DataFrame:
+    """Merge for logs read as every logged row: the rows themselves."""
+    return rows.drop(BATCH_COLUMN)
+
+
 class BatchLog:
     """Committed micro-batch outputs under ``root``, one folder per batch id."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 merge: Callable[[DataFrame], DataFrame] | None = None,
+                 compact_every: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.merge = merge
+        self.compact_every = compact_every
         self._fs = TableStore(spark, self.root)      # file-system helpers and base versions
 
     @staticmethod
@@ -61,8 +102,18 @@ class BatchLog:
                           F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN))
         out.write.mode("overwrite").parquet(self.batch_path(batch_id))
         self._fs._touch(f"{self.root}/{COMMITTED}/{self._name(batch_id)}")
+        self._compact_if_due()
         return True
 
+    def pending(self) -> list[int]:
+        """Committed batches not yet folded into the base."""
+        base = self._base_batch()
+        return [b for b in self.committed() if b > base]
+
+    def _compact_if_due(self) -> None:
+        if self.merge is not None and self.compact_every and len(self.pending()) >= self.compact_every:
+            self.compact(self.merge)
+
     def sink(self, transform: Callable[[DataFrame, int], DataFrame]):
         """A ``foreachBatch`` function: transform the micro-batch, then append it."""
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -95,18 +146,11 @@ class BatchLog:
 
     def latest(self, keys: list[str], order: str = BATCH_COLUMN) -> DataFrame:
         """Newest row per key (highest ``order``, then highest batch)."""
-        rows = self.rows()
-        others = [c for c in rows.columns if c not in keys]
-        # max_by is decomposable: a key logged in many batches is reduced map-side
-        best = (rows.groupBy(*keys)
-                .agg(F.max_by(F.struct(*others), F.struct(order, BATCH_COLUMN)).alias("_w")))
-        return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others]).drop(BATCH_COLUMN)
+        return newest_rows(self.rows(), keys, order)
 
     def summed(self, keys: list[str], measures: list[str]) -> DataFrame:
         """Sum of the logged partial aggregates per key."""
-        types = {f.name: f.dataType for f in self.schema.fields}
-        return (self.rows().groupBy(*keys)
-                .agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures]))
+        return summed_rows(self.rows(), keys, measures, self.schema)
 
     def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Fold every committed batch into a new base: ``merge`` maps log rows to merged rows.

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordervault.operators.aggregates import order_item_agg
@@ -9,7 +10,7 @@ from ordervault.operators.updates import update_order_status
 from ordervault.plans.reports import daily_order_status_counts
 from ordervault.sources.catalog import LandedTables
 from ordervault.streaming import continuous as c
-from ordervault.streaming.log import BatchLog
+from ordervault.streaming.log import BatchLog, newest, summing
 from tests.compare import normalize
 
 
@@ -28,7 +29,8 @@ def move_parts(src, dst, names):
                 os.link(os.path.join(src, n, f), os.path.join(dst, f"{n}-{f}"))
 
 
-def test_order_line_totals_survive_restart(spark, odd, tmp_path):
+@pytest.mark.parametrize("compact_every", [c.COMPACT_EVERY, 1])
+def test_order_line_totals_survive_restart(spark, odd, tmp_path, compact_every):
     items = LandedTables(spark, odd).order_items
     staged, live = str(tmp_path / "staged"), str(tmp_path / "live")
     write_parts(items, staged, 4, "order_item_id")
@@ -36,16 +38,17 @@ def test_order_line_totals_survive_restart(spark, odd, tmp_path):
     log_root, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
     move_parts(staged, live, ["part000", "part001"])
     c.order_line_totals(spark, c.file_stream(spark, live, items.schema, max_files_per_trigger=1),
-                        log_root, ckpt)
+                        log_root, ckpt, compact_every)
     move_parts(staged, live, ["part002", "part003"])        # the stopped job starts again
     log = c.order_line_totals(spark, c.file_stream(spark, live, items.schema, max_files_per_trigger=1),
-                              log_root, ckpt)
+                              log_root, ckpt, compact_every)
     assert len(log.committed()) == 4
     got = c.current_order_line_totals(log).collect()
     assert normalize(got) == normalize(order_item_agg(items).collect())
 
 
-def test_status_changes_arriving_out_of_order(spark, odd, tmp_path):
+@pytest.mark.parametrize("compact_every", [c.COMPACT_EVERY, 1])
+def test_status_changes_arriving_out_of_order(spark, odd, tmp_path, compact_every):
     t = LandedTables(spark, odd)
     changes = t.status_changes
     live = str(tmp_path / "live")
@@ -58,21 +61,23 @@ def test_status_changes_arriving_out_of_order(spark, odd, tmp_path):
     stream = c.file_stream(spark, live + "/b*", changes.schema)
     orders = t.orders.select(*c.ORDER_COLUMNS)
     winners, rejected = c.status_changes(spark, orders, stream, str(tmp_path / "log"),
-                                         str(tmp_path / "ckpt"), now="2024-07-01 00:00:00")
+                                         str(tmp_path / "ckpt"), now="2024-07-01 00:00:00",
+                                         compact_every=compact_every)
     got = c.current_orders_after_changes(orders, winners).collect()
     want = update_order_status(orders, changes, "2024-07-01 00:00:00").collect()
     assert normalize(got) == normalize(want)
     assert rejected.rows().count() == changes.join(orders, "order_id", "left_anti").count()
 
 
-def test_daily_counts_count_repeated_rows_once(spark, odd, tmp_path):
+@pytest.mark.parametrize("compact_every", [c.COMPACT_EVERY, 2])
+def test_daily_counts_count_repeated_rows_once(spark, odd, tmp_path, compact_every):
     orders = LandedTables(spark, odd).orders
     staged = str(tmp_path / "staged")
     # every row twice, in different files, so copies arrive in different batches
     write_parts(orders.unionByName(orders), staged, 3, "customer_id")
     log = c.daily_order_counts(spark, c.file_stream(spark, staged + "/part*", orders.schema,
                                                     max_files_per_trigger=1),
-                               str(tmp_path / "log"), str(tmp_path / "ckpt"))
+                               str(tmp_path / "log"), str(tmp_path / "ckpt"), compact_every)
     got = c.current_daily_order_counts(log).collect()
     assert normalize(got) == normalize(daily_order_status_counts(orders).collect())
 
@@ -88,3 +93,27 @@ def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     log.compact(lambda r: r.groupBy("order_day", "status").agg(F.sum("n_orders").alias("n_orders")))
     log.write(rows, 2)
     assert log.summed(["order_day", "status"], ["n_orders"]).collect()[0]["n_orders"] == 6
+
+
+def test_log_compacts_itself_every_few_batches(spark, tmp_path):
+    schema = c.DAILY_SCHEMA
+    log = BatchLog(spark, str(tmp_path / "log"), schema,
+                   summing(["order_day", "status"], ["n_orders"], schema), compact_every=2)
+    rows = spark.createDataFrame([(None, "pending", 2)], schema)   # made-up partial counts
+    left = []
+    for batch_id in range(5):
+        log.write(rows, batch_id)
+        left.append(log.pending())
+    assert left == [[0], [], [2], [], [4]]
+    assert log.write(rows, 3) is False                # a replayed batch stays applied once
+    assert log.summed(["order_day", "status"], ["n_orders"]).collect()[0]["n_orders"] == 10
+
+
+def test_newest_survives_compaction_between_versions(spark, tmp_path):
+    schema = c.RECALC_SCHEMA
+    log = BatchLog(spark, str(tmp_path / "log"), schema, newest(["order_id"]), compact_every=1)
+    log.write(spark.createDataFrame([(1, 5), (2, 7)], "order_id bigint, total int"), 0)
+    log.write(spark.createDataFrame([(1, 6)], "order_id bigint, total int"), 1)
+    log.write(spark.createDataFrame([(2, 8)], "order_id bigint, total int"), 2)
+    got = {r["order_id"]: int(r["total"]) for r in log.latest(["order_id"]).collect()}
+    assert got == {1: 6, 2: 8}
