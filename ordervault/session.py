@@ -3,7 +3,9 @@
 Every job in this package is a lazy DataFrame plan; the session decides how it
 runs. The settings below are the ones the plans are written against: adaptive
 execution (partition coalescing and skew-join splitting), UTC session time and
-ANSI arithmetic, so that decimal overflow raises instead of wrapping.
+ANSI arithmetic, so that decimal overflow raises instead of wrapping. Spark
+also removes a checkpoint's files once no DataFrame refers to it, so the
+rounds of a long graph loop do not pile up in the shared checkpoint folder.
 
 Jobs that write tables (replication, publishing, streaming sinks) write under a
 shared folder taken from the session's ``spark.checkpoint.dir``. On a cluster
@@ -28,6 +30,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
