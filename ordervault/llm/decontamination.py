@@ -166,6 +166,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "item_id", "best.start", "best.size", "best.edits")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Keep documents without a benchmark item, with all columns; rows without an id all stay."""
+    found = benchmark_passages(docs, benchmark).select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items in the whole document table."""
     return benchmark_passages(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

@@ -32,11 +32,11 @@ SHINGLE_WORDS = 5
 #: Documents are linked from this many hundredths of common shingles.
 SIMILARITY_PERCENT = 85
 #: Two bands (one of minima, one of maxima) for every ROWS permutations. At a
-#: similarity of 0.85, 26 bands of 5 rows miss a pair about once in 4 million.
-BANDS, ROWS = 26, 5
+#: similarity of 0.85, 56 bands of 9 rows miss a pair about once in 2 million.
+BANDS, ROWS = 56, 9
 #: Signature values that must agree before two texts are compared in full. At a
-#: similarity of 0.85 the mean is 110 of 130, and 80 lies 5 to 7 deviations below.
-AGREEING = 80
+#: similarity of 0.85 the mean is 428 of 504, and 380 lies 4 to 6 deviations below.
+AGREEING = 380
 #: Leaders of a bucket in the first round, and by how much their number grows.
 LEADERS, GROWTH = 1, 16
 
@@ -55,8 +55,8 @@ def shingle_set(words: np.ndarray, n: int = SHINGLE_WORDS) -> np.ndarray:
 def min_max_signature(shingles: np.ndarray) -> np.ndarray:
     """Minima and maxima of a non-empty set under every permutation, a row for each band."""
     low, high = np.full(_PERMUTATIONS, 2**64 - 1, np.uint64), np.zeros(_PERMUTATIONS, np.uint64)
-    for at in range(0, len(shingles), 4096):
-        values = shingles[at : at + 4096] * _FACTORS[:, None]
+    for at in range(0, len(shingles), 1024):
+        values = shingles[at : at + 1024] * _FACTORS[:, None]
         low, high = np.minimum(low, values.min(axis=1)), np.maximum(high, values.max(axis=1))
     return mix(np.concatenate([low, high])).reshape(BANDS, ROWS)
 
@@ -132,17 +132,16 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
         "near-duplicate-signatures")
     same_set = ["set_sum", "set_xor", "n_shingles"]
     worded = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = worded.groupBy(*same_set).agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    classes = worded.groupBy(*same_set).agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     classes = staged(classes, "near-duplicate-classes")
 
-    # An id with several texts has several sketches; any of them may lead to its links.
-    buckets = classes.select("first_id", "sketch", F.explode("bands").alias("bucket"))
+    buckets = classes.select("first_id", F.explode("bands").alias("bucket")).distinct()
     shared = buckets.groupBy("bucket").agg(F.min("first_id").alias("lo"), F.max("first_id").alias("hi")).where("lo < hi")
     members = staged(buckets.join(shared.select("bucket"), "bucket"), "near-duplicate-buckets")
     texts = staged(
         worded.join(classes.select(*same_set, "first_id"), same_set).where("doc_id = first_id")
         .join(members.select("first_id").distinct(), "first_id", "left_semi")
-        .dropDuplicates(["first_id", *same_set]).select("first_id", "packed"),
+        .dropDuplicates(["first_id", *same_set]).select("first_id", "sketch", "packed"),
         "near-duplicate-texts")
 
     # Rows of one id are one document, whatever their texts.
@@ -154,22 +153,20 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     slots = LEADERS
     while True:
         grouped = members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-            "bucket", "first_id", "sketch", F.coalesce("component", "first_id").alias("component"))
+            "bucket", "first_id", F.coalesce("component", "first_id").alias("component"))
         mixed = grouped.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
         members = staged(grouped.join(mixed.where("lo < hi").select("bucket"), "bucket"), "near-duplicate-open")
         if members.isEmpty():
             break
         leaders = members.groupBy("bucket", F.pmod(F.xxhash64("first_id", F.lit(slots)), F.lit(slots)).alias("slot")).agg(
-            F.min(F.struct("first_id", "component", "sketch")).alias("leader"))
+            F.min(F.struct("first_id", "component")).alias("leader"))
         pairs = (members.join(leaders, "bucket").where("component <> leader.component")
-                 .select(F.greatest("first_id", "leader.first_id").alias("a"), F.least("first_id", "leader.first_id").alias("b"),
-                         F.col("sketch").alias("sketch_a"), F.col("leader.sketch").alias("sketch_b"))
-                 .mapInArrow(_alike, "a long, b long").distinct())
+                 .select(F.greatest("first_id", "leader.first_id").alias("a"), F.least("first_id", "leader.first_id").alias("b")).distinct())
         found = staged(_confirm_pairs(pairs, texts, percent), "near-duplicate-links")
         if not found.isEmpty():
             links = links.unionByName(found)
             groups = connected_components(links, "a", "b")
-        members = members.join(leaders.select("bucket", F.col("leader.first_id").alias("first_id")), ["bucket", "first_id"], "left_anti").select("bucket", "first_id", "sketch")
+        members = members.join(leaders.select("bucket", F.col("leader.first_id").alias("first_id")), ["bucket", "first_id"], "left_anti").select("bucket", "first_id")
         slots *= GROWTH
 
     groups = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
@@ -180,12 +177,22 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
 
 
 def _confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+    """The pairs whose full shingle sets are similar enough; texts are fetched for those with like signatures."""
+    pairs = (pairs.join(texts.select(F.col("first_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+             .join(texts.select(F.col("first_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+             .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike, "a long, b long").distinct())
     return (pairs.join(texts.select(F.col("first_id").alias("a"), F.col("packed").alias("text_a")), "a")
             .join(texts.select(F.col("first_id").alias("b"), F.col("packed").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(percent), "a long, b long"))
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Keep one document of each group and one row of each id, with all columns; rows without an id all stay."""
+    copies = group_near_duplicates(docs, percent).where("NOT kept").select("doc_id").distinct()
+    named = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.select(docs.columns).unionAll(docs.where("doc_id IS NULL"))
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole document table."""
     return group_near_duplicates(documents(spark, sf_dir))

@@ -114,14 +114,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, max_tokens: in
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pack, _SCHEMA)
 
 
-def packed_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of :func:`pack_documents`: its ``doc_ids`` and token ``ids`` in order."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return pieces.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"),
-        F.aggregate("parts.ids", F.lit(b""), lambda all_, ids: F.concat(all_, ids)).alias("ids"))
-
-
 def packed_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the whole document table lies in sequences of 1024 tokens."""
     pieces = pack_documents(documents(spark, sf_dir), tokenizer_path("byte_bpe_50k.json", tokenizer_dir), end_id=2, max_tokens=1024)

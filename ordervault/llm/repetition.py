@@ -12,12 +12,13 @@ Each task works on its own rows, so nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ordervault.llm.staging import documents
 from ordervault.llm.words import WITH_SPACES, hash_spans, mix, split_words, text_bytes, text_slices
@@ -34,6 +35,7 @@ MIN_WORDS = 50
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "n_covered long, longest_repeat long")
+_ARROW_SCHEMA = pa.schema([(c.split()[0], pa.int64()) for c in _SCHEMA.split(", ")])
 
 
 def longest_repeats(words: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -104,7 +106,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [per_text(text), byte_sums(letters), byte_sums(_SYMBOL[data]), _repeated_lines(data, offsets, words.start, n),
                        per_text(text[covered(triple, 3, len(text))]), per_text(text[covered(span, longest[span], len(text))]), most]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, n), *map(pa.array, columns)],
-                                             [c.split()[0] for c in _SCHEMA.split(", ")])
+                                             _ARROW_SCHEMA.names)
 
 
 def _repeated_lines(data: np.ndarray, offsets: np.ndarray, word_start: np.ndarray, n: int) -> np.ndarray:
@@ -133,10 +135,34 @@ def repetition_measures(docs: DataFrame) -> DataFrame:
     fails. An empty table gives an empty result.
     """
     measured = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_measure, _SCHEMA)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    long_repeat = (F.col("longest_repeat") >= LONG_REPEAT_WORDS) & (F.col("longest_repeat") > MAX_REPEAT * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("n_covered") <= MAX_COVERED * F.col("n_words")) & ~long_repeat)
+    return measured.withColumn("base_failed", _too_plain(F.col)).withColumn("kept", ~F.col("base_failed") & _varied(F.col))
+
+
+def _too_plain(of: Callable[[str], Column]) -> Column:
+    return (of("n_words") < MIN_WORDS) | (100 * of("n_repeat_words") > 50 * of("n_words"))
+
+
+def _varied(of: Callable[[str], Column]) -> Column:
+    long_repeat = (of("longest_repeat") >= LONG_REPEAT_WORDS) & (of("longest_repeat") > MAX_REPEAT * of("n_words"))
+    return (of("n_covered") <= MAX_COVERED * of("n_words")) & ~long_repeat
+
+
+def drop_repetitive(docs: DataFrame) -> DataFrame:
+    """Keep the documents that :func:`repetition_measures` keeps, with all columns."""
+    measures = "repetition_measures"
+    while measures in docs.columns:
+        measures += "_"
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.Table.from_batches(_measure(iter([batch])), _ARROW_SCHEMA).combine_chunks().to_batches()
+            if found:
+                yield batch.append_column(measures, found[0].to_struct_array())
+
+    fields = StructType.fromDDL(_SCHEMA)
+    measured = docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(measure, StructType([*docs.schema, StructField(measures, fields)]))
+    of = lambda name: F.col(measures)[name]
+    return measured.where(~_too_plain(of) & _varied(of)).drop(measures)
 
 
 def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
