@@ -17,6 +17,7 @@ the benchmark is. Windows and items meet in an ordinary join on their keys.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,25 +43,29 @@ def edits_allowed(size: int) -> int:
     return int(size * MAX_EDITS)
 
 
+@lru_cache(maxsize=256)
+def _walk_plan(size: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Factors that draw each walk's bits, by step, and the samples that look at each step."""
+    draw = np.random.default_rng(7)
+    factors = draw.integers(0, 2**63, (3 * size, WALKS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+    # A walk leaves the sequence after some 2 * size steps; places beyond say little.
+    places = draw.integers(0, 2 * size, (WALKS, SAMPLES, PLACES))
+    return factors, [np.nonzero((places == step).any(axis=2)) for step in range(2 * size)]
+
+
 def walk_keys(windows: np.ndarray) -> np.ndarray:
     """Hash keys of word-hash sequences of one length: an array of (sequences, WALKS * SAMPLES)."""
     count, size = windows.shape
-    steps, rows = 3 * size, np.arange(count)
+    factors, looks = _walk_plan(size)
     padded = np.concatenate([windows, np.zeros((count, 1), np.uint64)], axis=1)
-    keys = []
-    for walk in range(WALKS):
-        draw = np.random.default_rng(1000 * walk + 7)
-        factors = draw.integers(0, 2**63, steps, np.uint64) * np.uint64(2) + np.uint64(1)
-        # The walk leaves the sequence after some 2 * size steps; places beyond say little.
-        places = np.sort(draw.integers(0, 2 * size, (SAMPLES, PLACES)), axis=1)
-        at, sums = np.zeros(count, np.int64), np.zeros((SAMPLES, count), np.uint64)
-        for step in range(2 * size):
-            word = padded[rows, at]
-            for sample in np.flatnonzero((places == step).any(axis=1)):
-                sums[sample] = mix(sums[sample] + word + np.uint64(step))
-            at = np.minimum(at + ((word * factors[step]) >> np.uint64(63)).astype(np.int64), size)
-        keys += [mix(s + np.uint64(size * 4096 + walk * SAMPLES + i)) for i, s in enumerate(sums)]
-    return np.stack(keys, axis=1)
+    at, sums = np.zeros((WALKS, count), np.int64), np.zeros((WALKS, SAMPLES, count), np.uint64)
+    for step, (walk, sample) in enumerate(looks):
+        word = padded[np.arange(count), at]
+        if len(walk):
+            sums[walk, sample] = mix(sums[walk, sample] + word[walk] + np.uint64(step))
+        at = np.minimum(at + (word * factors[step] >> np.uint64(63)).astype(np.int64), size)
+    numbers = np.arange(WALKS * SAMPLES, dtype=np.uint64) + np.uint64(size * 4096)
+    return mix(sums.reshape(-1, count).T + numbers)
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
@@ -91,10 +96,25 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         ["item_id", "size", "words", "keys", "grams"])
 
 
+def _closest_windows(known: np.ndarray, size: int) -> np.ndarray:
+    """Starts of windows that keep enough strings of items, from running counts of those.
+
+    Where neighbours keep as many, the first and the last of them stand for all.
+    """
+    gram = min(GRAM, size)
+    grams = size - gram + 1
+    kept = known[grams:] - known[:-grams]
+    near = np.flatnonzero(kept >= max(1, grams - gram * edits_allowed(size)))
+    count = np.concatenate([[0], kept, [0]])
+    left, here, right = count[near], count[near + 1], count[near + 2]
+    return near[(here >= left) & (here >= right) & ((here > left) | (here > right))]
+
+
 def _candidates(table: np.ndarray, sizes: list[int]):
     """Windows of the given sizes that keep enough of some item's three-word strings."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found: dict[int, list[tuple[np.ndarray, ...]]] = {size: [] for size in sizes}
             for row, texts in text_slices(batch.column("text")):
                 words = split_words(texts, lower=True)
                 known = {}
@@ -104,25 +124,20 @@ def _candidates(table: np.ndarray, sizes: list[int]):
                     hit = ((table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool) & whole_grams(words, gram)
                     known[gram] = np.concatenate([[0], np.cumsum(hit)])
                 for size in sizes:
-                    gram = min(GRAM, size)
-                    grams = size - gram + 1
-                    if len(words.hash) < size:
-                        continue
-                    kept = known[gram][grams:] - known[gram][:-grams]
-                    near = np.flatnonzero(kept >= max(1, grams - gram * edits_allowed(size)))
-                    near = near[whole_grams(words, size)[near]]
-                    # Where neighbours keep as many, the first and the last of them stand for all.
-                    count = np.concatenate([[0], kept, [0]])
-                    left, here, right = count[near], count[near + 1], count[near + 2]
-                    near = near[(here >= left) & (here >= right) & ((here > left) | (here > right))]
-                    text = np.searchsorted(words.first, near, side="right") - 1
-                    for at in range(0, len(near), 2000):
-                        start, of = near[at : at + 2000], text[at : at + 2000]
-                        windows = words.hash[start[:, None] + np.arange(size)]
-                        yield pa.RecordBatch.from_arrays(
-                            [batch.column("doc_id").slice(row, len(texts)).take(pa.array(of)), pa.array(start - words.first[of]),
-                             pa.array(np.full(len(start), size, np.int64)), _list_array(windows), _list_array(walk_keys(windows))],
-                            ["doc_id", "start", "size", "words", "keys"])
+                    if len(words.hash) >= size:
+                        start = _closest_windows(known[min(GRAM, size)], size)
+                        text = np.searchsorted(words.first, start, side="right") - 1
+                        whole = start + size <= words.first[text + 1]
+                        start, text = start[whole], text[whole]
+                        found[size].append((row + text, start - words.first[text], words.hash[start[:, None] + np.arange(size)]))
+            for size, parts in found.items():
+                of, start, windows = (np.concatenate(p) for p in zip(*parts, strict=True)) if parts else ([], [], [])
+                for at in range(0, len(of), 4000):
+                    some = windows[at : at + 4000]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(pa.array(of[at : at + 4000])), pa.array(start[at : at + 4000]),
+                         pa.array(np.full(len(some), size, np.int64)), _list_array(some), _list_array(walk_keys(some))],
+                        ["doc_id", "start", "size", "words", "keys"])
 
     return find
 
