@@ -102,11 +102,11 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, covera
                 entry = np.repeat(low[count > 0], count[count > 0]) + np.arange(len(at)) - np.repeat(np.cumsum(count[count > 0]) - count[count > 0], count[count > 0])
                 text = np.searchsorted(words.first, at, side="right") - 1
                 begin = np.maximum(at - place[entry], words.first[text])  # where the template would begin
-                found, done = [], set()
+                found, last = [], {}
                 for t, number, start in sorted(set(zip(text.tolist(), owner[entry].tolist(), begin.tolist(), strict=True))):
-                    if (t, number, start // BAND) in done or (t, number, start // BAND - 1) in done:
-                        continue
-                    done.add((t, number, start // BAND))
+                    if start - last.get((t, number), -BAND) <= BAND // 2:
+                        continue  # the band of the last alignment reaches this far
+                    last[t, number] = start
                     template, left = texts_of[number], max(int(words.first[t]), start - BAND // 2)
                     places = align(template, words.hash[left : min(int(words.first[t + 1]), start + len(template) + BAND)])
                     if len(places) >= coverage * len(template):

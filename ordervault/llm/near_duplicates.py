@@ -172,7 +172,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     groups = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         *same_set, F.coalesce("component", "first_id").alias("component_id"))
     return signed.join(groups, same_set, "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
