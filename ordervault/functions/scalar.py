@@ -46,14 +46,11 @@ def decimal_limit(precision: int, scale: int) -> Decimal:
 def fits_decimal(column: Column | str, precision: int, scale: int) -> Column:
     """True where a value fits decimal(precision, scale) exactly; nulls fit.
 
-    The value must be below the precision limit and carry no more than
-    ``scale`` decimal places, so nothing is rounded away.
+    A value fits if casting it to the declared type leaves it as it was, so
+    nothing is rounded away and 19.99 fits two places as a double too.
     """
     column = F.col(column) if isinstance(column, str) else column
-    limit = F.lit(decimal_limit(precision, scale)).cast(T.DecimalType(38, 0))
-    shifted = column * F.lit(10 ** scale)
-    whole = shifted == F.floor(shifted)
-    return F.when(column.isNull(), F.lit(True)).otherwise((F.abs(column) < limit) & whole)
+    return column.isNull() | F.coalesce(column.try_cast(T.DecimalType(precision, scale)) == column, F.lit(False))
 
 
 def not_found_message(order_id: Column | str = "order_id") -> Column:

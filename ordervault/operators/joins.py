@@ -1,11 +1,9 @@
 """The equi-joins of the order model.
 
 All joins are single-column equi-joins. Spark's adaptive planner chooses
-broadcast or sort-merge from runtime sizes. Joins of orders to customers go
-through :func:`skew_safe_join`: an account holding a large share of all
-orders (a marketplace account) is joined by a size-checked broadcast of its
-few customer rows, so its orders are never shuffled into one task. No other
-broadcast is forced, because none of these tables has a size bound.
+broadcast or sort-merge from runtime sizes and splits the partition of an
+account that holds a large share of all orders. No broadcast is forced, because
+none of these tables has a size bound, and planning a join starts no job.
 """
 
 from __future__ import annotations
@@ -22,12 +20,9 @@ def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Repeated rows on either side multiply. Returns the six order columns and
     the customer's first_name, last_name, email and phone.
     """
-    return skew_safe_join(
-        orders, customers, "customer_id", "customer_id", "inner",
-        lambda o, c: [*[F.col(f"{o}.{name}") for name in ORDER_COLUMNS],
-                      F.col(f"{c}.first_name"), F.col(f"{c}.last_name"), F.col(f"{c}.email"),
-                      F.col(f"{c}.phone")],
-        "o", "c")
+    o, c = orders.alias("o"), customers.alias("c")
+    return (o.join(c, F.col("o.customer_id") == F.col("c.customer_id"), "inner")
+            .select(*[f"o.{name}" for name in ORDER_COLUMNS], "c.first_name", "c.last_name", "c.email", "c.phone"))
 
 
 def with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -68,62 +63,3 @@ def flag_known(requests: DataFrame, orders: DataFrame, key: str = "order_id",
     keys = existing_keys(orders, key).withColumn(flag, F.lit(True))
     return (requests.join(keys, key, "left")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
-
-
-# ---------------------------------------------------------------- hot keys
-
-HOT_SHARE = 0.01             # a key holding at least this share of the rows is hot
-SAMPLE_ROWS = 1_000_000      # rows sampled to find hot keys in a large table
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, sample_rows: int = SAMPLE_ROWS) -> list:
-    """Keys holding at least ``share`` of the rows, from a sample of about ``sample_rows`` rows.
-
-    At most ``1 / share`` keys can qualify, so the list is bounded. A table
-    smaller than the sample is counted exactly.
-    """
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(key).where(F.col(key).isNotNull())
-    if fraction < 1.0:
-        sample = sample.sample(withReplacement=False, fraction=fraction, seed=17)
-    threshold = max(1.0, share * total * fraction)
-    rows = (sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= threshold)
-            .orderBy(F.col("n").desc()).limit(int(1 / share) + 1).collect())
-    return [r[key] for r in rows]
-
-
-def skew_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
-                   columns, left_alias: str = "l", right_alias: str = "r",
-                   share: float = HOT_SHARE, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``left`` (large, possibly skewed on its key) to ``right`` with hot keys split off.
-
-    Rows of ``left`` whose key is hot are joined to the matching ``right``
-    rows by broadcast, so they are never shuffled into one reduce task; that
-    broadcast happens only after counting the matching ``right`` rows against
-    ``max_broadcast_rows``. All other rows take the ordinary shuffle join.
-    ``columns`` (a function of the two aliased sides returning the output
-    columns) is applied to both parts, which are then unioned. Supports
-    ``inner`` and ``left``; the result equals ``left.join(right, ...)``.
-    """
-    def joined(lpart: DataFrame, rpart: DataFrame, hint: bool) -> DataFrame:
-        lp, rp = lpart.alias(left_alias), rpart.alias(right_alias)
-        rp = F.broadcast(rp) if hint else rp
-        cond = F.col(f"{left_alias}.{left_key}") == F.col(f"{right_alias}.{right_key}")
-        return lp.join(rp, cond, how).select(*columns(left_alias, right_alias))
-
-    keys = hot_keys(left, left_key, share)
-    if not keys:
-        return joined(left, right, False)
-    is_hot = F.coalesce(F.col(left_key).isin(*keys), F.lit(False))
-    right_hot = right.where(F.col(right_key).isin(*keys))
-    if right_hot.count() > max_broadcast_rows:
-        return joined(left, right, False)
-    hot = joined(left.where(is_hot), right_hot, True)
-    rest = joined(left.where(~is_hot), right.where(~F.coalesce(F.col(right_key).isin(*keys), F.lit(False))),
-                  False)
-    return hot.unionByName(rest)

@@ -21,7 +21,8 @@ from ordervault.streaming import continuous as c
 
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     t = LandedTables(spark, root)
-    return c.file_stream(spark, t.root, t.read(table).schema, pattern=f"{table}.parquet")
+    # The wildcard matches the table whether it is one file or a folder of part files.
+    return c.file_stream(spark, f"{t.path(table)}*", t.read(table).schema)
 
 
 def stream_order_item_agg_job(spark: SparkSession, root: str) -> DataFrame:

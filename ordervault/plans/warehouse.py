@@ -153,13 +153,21 @@ def describe_columns(spark: SparkSession, database: str, tables: list[str]) -> D
 
 
 def create_table_job(spark: SparkSession, root: str) -> DataFrame:
-    """Create the four order tables in a fresh database and seed them from the landed rows."""
+    """Create the four order tables in a fresh database and seed them from the landed rows.
+
+    Rows that a table refuses are stored in ``refused/<table>`` beside it.
+    """
     location = new_run_dir(spark, "created-tables")
     database = "ordervault_" + location.rsplit("-", 1)[-1]
     create_tables(spark, database, location)
     source = landed_source(spark, root)
     for name, contract in CONTRACTS.items():
-        seed_table(spark, database, contract, source(name))
+        rows = source(name)
+        refused = f"{location}/refused/{name}"
+        seed_table(spark, database, contract, rows).write.parquet(refused)
+        seeded, given = spark.table(f"{database}.{name}").count(), rows.count()
+        if seeded + spark.read.parquet(refused).count() != given:
+            raise RuntimeError(f"{name}: {given} rows were given, but {seeded} seeded and the rest not all refused")
     return describe_columns(spark, database, list(CONTRACTS))
 
 

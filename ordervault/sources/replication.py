@@ -33,6 +33,10 @@ class ColumnCollisionError(ValueError):
     """Two source columns map to the same lower-case name."""
 
 
+class MissingColumnError(ValueError):
+    """The source lacks a column that must not be null."""
+
+
 def lowercase_columns(df: DataFrame) -> DataFrame:
     """Lower-case every column name; raise if two names collide."""
     lowered = [c.lower() for c in df.columns]
@@ -49,20 +53,19 @@ def conform_types(df: DataFrame, contract: TableContract) -> DataFrame:
 
     Casts are strict (ANSI): a value that does not fit fails the write
     instead of turning into NULL. A declared column missing from the source
-    becomes NULL of its type; extra source columns follow the declared ones.
+    becomes NULL of its type if it may be null, and an error otherwise; extra
+    source columns follow the declared ones.
     """
     present = set(df.columns)
+    missing = [s.name for s in contract.columns if not s.nullable and s.name not in present]
+    if missing:
+        raise MissingColumnError(f"required columns missing from {contract.name}: {', '.join(missing)}")
     cols = [F.col(s.name).cast(s.dtype).alias(s.name) if s.name in present
             else F.lit(None).cast(s.dtype).alias(s.name) for s in contract.columns]
     extra = [c for c in df.columns if c not in {s.name for s in contract.columns}]
     return df.select(*cols, *extra)
 
 
-def first_line(error: BaseException) -> str:
-    text = str(error).strip() or type(error).__name__
-    return text.splitlines()[0][:1000]
-
-
 def copy_table(source: Callable[[str], DataFrame], name: str, store: TableStore,
                contract: TableContract | None = None) -> tuple:
     """Copy one table; return its report row (table_name, status, row_count, error)."""
@@ -75,7 +78,7 @@ def copy_table(source: Callable[[str], DataFrame], name: str, store: TableStore,
         store.publish(name, version)
         return (name, "ok", int(obs.get["rows"]), None)
     except Exception as exc:    # isolate the table, keep its previous version
-        return (name, "failed", None, first_line(exc))
+        return (name, "failed", None, str(exc).strip() or type(exc).__name__)
 
 
 def replicate_tables(source: Callable[[str], DataFrame], store: TableStore,

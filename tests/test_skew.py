@@ -1,41 +1,28 @@
-"""Hot keys: the split join equals the plain join, and hot rows skip the shuffle."""
+"""A customer with half of all orders: planning starts no job, and the hot partition is split."""
 
 from pyspark.sql import functions as F
 
-from ordervault.operators.joins import hot_keys, skew_safe_join
-from tests.compare import normalize
-
-
-def made_up_orders(spark):
-    # made-up orders: account 1 places half of them, account NULL a few, account 99 is unknown
-    orders = spark.range(0, 4000).select(
-        F.col("id").alias("order_id"),
-        F.when(F.col("id") % 2 == 0, F.lit(1)).when(F.col("id") % 97 == 0, F.lit(None))
-         .when(F.col("id") % 89 == 0, F.lit(99)).otherwise(F.col("id") % 300 + 2)
-         .cast("bigint").alias("customer_id"))
-    customers = spark.range(1, 302).select(F.col("id").alias("customer_id"),
-                                           F.concat(F.lit("c"), F.col("id")).alias("email"))
-    customers = customers.unionByName(customers.where("customer_id = 1"))   # a repeated hot customer
-    return orders, customers
-
-
-def cols(o, c):
-    return [F.col(f"{o}.order_id"), F.col(f"{o}.customer_id").alias("ocid"), F.col(f"{c}.email")]
-
-
-def test_hot_keys_found(spark):
-    orders, _ = made_up_orders(spark)
-    assert hot_keys(orders, "customer_id") == [1]
-    assert hot_keys(orders, "customer_id", sample_rows=1000) == [1]
-
-
-def test_split_join_equals_plain_join(spark):
-    orders, customers = made_up_orders(spark)
-    for how in ("inner", "left"):
-        split = skew_safe_join(orders, customers, "customer_id", "customer_id", how, cols, "o", "c")
-        plain = orders.alias("o").join(customers.alias("c"),
-                                       F.col("o.customer_id") == F.col("c.customer_id"), how) \
-            .select(*cols("o", "c"))
-        assert normalize(split.collect()) == normalize(plain.collect())
-        plan = split._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in plan and "Union" in plan
+from ordervault.operators.joins import with_customer
+
+
+def test_hot_account_is_split(spark):
+    # Made-up orders: account 1 places half of them, and account 99 is unknown.
+    orders = spark.range(200_000).select(
+        F.col("id").alias("order_id"), F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id") % 3000 + 100).alias("customer_id"),
+        F.lit(None).cast("timestamp").alias("order_date"), F.sha2(F.col("id").cast("string"), 256).alias("status"),
+        F.lit(None).cast("decimal(12,2)").alias("total_amount"), F.lit(None).cast("timestamp").alias("updated_at"))
+    customers = spark.range(3200).where("id <> 99").select(
+        F.col("id").alias("customer_id"), *[F.lit("x").alias(c) for c in ("first_name", "last_name", "email", "phone")])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = with_customer(orders, customers)
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
