@@ -24,7 +24,6 @@ _SPACE = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)
 _SPACED_PARTS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # Python's own class, which is faster, differs from it in four control characters.
 _FAST_PARTS, _ODD_SPACE = re.compile(r" ?\S+|\s+(?!\S)|\s+"), re.compile("[\x1c-\x1f]")
-_BREAKS = dict.fromkeys(range(9, 14), " ")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -44,14 +43,14 @@ class Encoder:
         self._between = "<|endoftext|>"
         self._between_id = self._joined.token_to_id(self._between)
         self._dtype = dtype
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str | bytes, bytes] = {}
         # A vocabulary that has an id for a space keeps it with the next word.
         self._spaced = bool(self._plain.encode(" ", add_special_tokens=False).ids)
 
-    def _parts(self, text: str) -> list[str]:
+    def _parts(self, text: str) -> list[str] | list[bytes]:
         if self._spaced:
             return (_SPACED_PARTS if _ODD_SPACE.search(text) else _FAST_PARTS).findall(text)
-        return text.encode().lower().decode().translate(_BREAKS).split(" ")
+        return text.encode().lower().split()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
@@ -63,16 +62,18 @@ class Encoder:
             if len(known) + len(new) > KNOWN_PARTS:
                 known.clear()
                 new = list({part for p in parts for part in p})
-            self._learn([p for p in new if "<|" not in p])
-            for part in new:
-                if "<|" in part:
-                    known[part] = np.array(self._plain.encode(part, add_special_tokens=False).ids, self._dtype).tobytes()
+            named = {part: part if isinstance(part, str) else part.decode() for part in new}
+            self._learn({part: text for part, text in named.items() if "<|" not in text})
+            for part, text in named.items():
+                if "<|" in text:
+                    known[part] = np.array(self._plain.encode(text, add_special_tokens=False).ids, self._dtype).tobytes()
             found = [map(known.__getitem__, p) for p in parts]
         return [b"".join(f) for f in found]
 
-    def _learn(self, parts: list[str]) -> None:
+    def _learn(self, named: dict[str | bytes, str]) -> None:
+        parts = list(named)
         groups = [parts[i : i + JOINED] for i in range(0, len(parts), JOINED)]
-        encoded = self._joined.encode_batch_fast([self._between.join(g) for g in groups], add_special_tokens=False)
+        encoded = self._joined.encode_batch_fast([self._between.join(map(named.__getitem__, g)) for g in groups], add_special_tokens=False)
         for group, one in zip(groups, encoded, strict=True):
             ids = np.array(one.ids, self._dtype)
             ends = [*np.flatnonzero(ids == self._between_id).tolist(), len(ids)]
