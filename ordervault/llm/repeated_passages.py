@@ -118,9 +118,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
     seeds = docs.where("doc_id IS NOT NULL").mapInArrow(_seeds, _SEED_SCHEMA)
-    shared = seeds.groupBy("anchor").agg(
+    # Written first, so that the join below has a shuffle of its own on either side and a hot anchor can be split.
+    shared = staged(seeds.groupBy("anchor").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-        (F.min("around") == F.max("around")).alias("alike")).where("first_id < last_id").drop("last_id")
+        (F.min("around") == F.max("around")).alias("alike")).where("first_id < last_id").drop("last_id"), "repeats-anchors")
     found = staged(seeds.join(shared, "anchor"), "repeats-seeds")
 
     # Where surroundings differ, the first document with each kind of them stands for the others.
