@@ -8,10 +8,12 @@ joined to groups.
 
 Scale: documents with equal shingle sets are one class, and only the first of a
 class is compared. In a bucket, the members meet a leader rather than each
-other; buckets whose members are all in one group are finished, and the others
-go on with further leaders until every pair in them is either in one group or
-compared. Work is therefore linear in a bucket's size per round, and no link
-between different texts is given up.
+other: first the one that shares most buckets with others, as the original of
+many copies does. Buckets whose members are all in one group are finished, and
+the others go on with further leaders until every pair in them is either in one
+group or compared. Set sizes and a few bits of the signatures travel with the
+members, so that most pairs that can't be similar enough never leave the join.
+No link between different texts is given up.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordervault.llm.staging import documents, pack, staged, unpack
@@ -37,6 +39,9 @@ BANDS, ROWS = 56, 9
 #: Signature values that must agree before two texts are compared in full. At a
 #: similarity of 0.85 the mean is 428 of 504, and 380 lies 4 to 6 deviations below.
 AGREEING = 380
+#: Signature values of which one bit travels with a bucket's members, 64 to a word, and how many
+#: of these bits may differ: at a similarity of 0.85 the mean is 19 of 256, and 46 lies 6 deviations above.
+BIT_WORDS, DIFFERING = 4, 46
 #: Leaders of a bucket in the first round, and by how much their number grows.
 LEADERS, GROWTH = 1, 16
 
@@ -66,11 +71,16 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return mix((signature * _BAND_FACTORS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
+def signature_bits(signature: np.ndarray) -> np.ndarray:
+    """One bit of each of the first values of a signature, as 64-bit integers."""
+    return np.packbits((signature.ravel()[: 64 * BIT_WORDS] >> np.uint64(9)).astype(np.uint8) & 1).view(np.int64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in text_slices(batch.column("text")):
             words = split_words(texts, lower=True)
-            counts, sums, xors, bands, sketches, packed = [], [], [], [], [], []
+            counts, sums, xors, bands, bits, sketches, packed = [], [], [], [], [], [], []
             for a, b, text in zip(words.first[:-1], words.first[1:], texts, strict=True):
                 shingles = shingle_set(words.hash[a:b])
                 spread = mix(shingles + np.uint64(77))
@@ -79,12 +89,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 xors.append(int(np.bitwise_xor.reduce(mix(spread)).astype(np.int64)) if len(shingles) else 0)
                 signature = min_max_signature(shingles) if len(shingles) else np.zeros((0, ROWS), np.uint64)
                 bands.append(band_keys(signature).view(np.int64) if len(shingles) else [])
+                bits.append(signature_bits(signature) if len(shingles) else [])
                 sketches.append(signature.astype(np.uint8).tobytes())
                 packed.append(pack(text.as_buffer().to_pybytes()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(row, len(texts)), pa.array(counts, pa.int64()), pa.array(sums, pa.int64()),
-                 pa.array(xors, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary()), pa.array(packed, pa.binary())],
-                ["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "sketch", "packed"])
+                 pa.array(xors, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64())),
+                 pa.array(sketches, pa.binary()), pa.array(packed, pa.binary())],
+                ["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "bits", "sketch", "packed"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,16 +140,18 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     without a group, as kept. An empty table gives an empty result.
     """
     signed = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, sketch binary, packed binary"),
+        _signatures, "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, bits array<long>, sketch binary, packed binary"),
         "near-duplicate-signatures")
     same_set = ["set_sum", "set_xor", "n_shingles"]
     worded = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = worded.groupBy(*same_set).agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+    classes = worded.groupBy(*same_set).agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     classes = staged(classes, "near-duplicate-classes")
 
     buckets = classes.select("first_id", F.explode("bands").alias("bucket")).distinct()
-    shared = buckets.groupBy("bucket").agg(F.min("first_id").alias("lo"), F.max("first_id").alias("hi")).where("lo < hi")
-    members = staged(buckets.join(shared.select("bucket"), "bucket"), "near-duplicate-buckets")
+    shared = buckets.groupBy("bucket").agg(F.min("first_id").alias("lo"), F.max("first_id").alias("hi"), F.count("*").alias("size")).where("lo < hi")
+    members = staged(buckets.join(shared.select("bucket", "size"), "bucket"), "near-duplicate-buckets")
+    reach = members.groupBy("first_id").agg(F.sum("size").alias("reach"))
+    traits = staged(classes.join(reach, "first_id").select("first_id", "reach", "n_shingles", "bits"), "near-duplicate-traits")
     texts = staged(
         worded.join(classes.select(*same_set, "first_id"), same_set).where("doc_id = first_id")
         .join(members.select("first_id").distinct(), "first_id", "left_semi")
@@ -158,9 +172,10 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
         members = staged(grouped.join(mixed.where("lo < hi").select("bucket"), "bucket"), "near-duplicate-open")
         if members.isEmpty():
             break
-        leaders = members.groupBy("bucket", F.pmod(F.xxhash64("first_id", F.lit(slots)), F.lit(slots)).alias("slot")).agg(
-            F.min(F.struct("first_id", "component")).alias("leader"))
-        pairs = (members.join(leaders, "bucket").where("component <> leader.component")
+        described = members.join(traits, "first_id")
+        leaders = described.groupBy("bucket", F.pmod(F.xxhash64("first_id", F.lit(slots)), F.lit(slots)).alias("slot")).agg(
+            F.min(F.struct((-F.col("reach")).alias("order"), "first_id", "component", "n_shingles", "bits")).alias("leader"))
+        pairs = (described.join(leaders, (described.bucket == leaders.bucket) & _may_link(percent))
                  .select(F.greatest("first_id", "leader.first_id").alias("a"), F.least("first_id", "leader.first_id").alias("b")).distinct())
         found = staged(_confirm_pairs(pairs, texts, percent), "near-duplicate-links")
         if not found.isEmpty():
@@ -176,6 +191,14 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _may_link(percent: int) -> Column:
+    """Whether a member and a leader are in different groups, of like size, and agree in enough signature bits."""
+    sizes = F.col("n_shingles"), F.col("leader.n_shingles")
+    differing = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("leader.bits")[i])) for i in range(BIT_WORDS))
+    return ((F.col("component") != F.col("leader.component")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & (differing <= DIFFERING))
+
+
 def _confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough; texts are fetched for those with like signatures."""
     pairs = (pairs.join(texts.select(F.col("first_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
