@@ -1,11 +1,15 @@
 """Warehouse behaviour: model selection, table creation, conformance, replication reruns, storage."""
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordervault.contracts import CONTRACTS
 from ordervault.plans import models, warehouse
 from ordervault.plans.catalog import census, register_namespace
+from ordervault.plans.changes import append_rows
 from ordervault.sources.catalog import PROJECT_TABLES, LandedTables, UnknownSourceError, source_scan
 from ordervault.sources.replication import rerun_replication
 from ordervault.sources.store import TableStore
@@ -88,3 +92,20 @@ def test_published_version_is_all_or_nothing(spark, tmp_path):
         store.publish("t", "no-such-version")
     assert store.tables() == ["t"]
     assert store.read("t").agg(F.max("id")).first()[0] == 2
+
+
+def test_append_takes_a_clean_batch_and_refuses_a_bad_one_whole(spark, tmp_path):
+    # Orders and customers are made up for the test.
+    schema = "order_id long, customer_id long, order_date timestamp_ntz, status string, total_amount decimal(12,2), updated_at timestamp_ntz"
+    day = datetime(2024, 5, 1)
+    order = lambda i, customer=1, status="pending": (i, customer, day, status, Decimal("5.00"), day)
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.create_namespace()
+    store.replace("orders", spark.createDataFrame([order(1), order(2)], schema))
+    customers = spark.createDataFrame([(1,), (2,)], "customer_id long")
+    ids = lambda df: sorted(r.order_id for r in df.collect())
+
+    assert ids(append_rows(store, "orders", spark.createDataFrame([order(3), order(4, 2)], schema), customers)) == [1, 2, 3, 4]
+    for bad in (order(2), order(6, customer=9), order(6, status="x" * 51)):
+        batch = spark.createDataFrame([order(5), bad], schema)
+        assert ids(append_rows(store, "orders", batch, customers)) == [1, 2, 3, 4]
