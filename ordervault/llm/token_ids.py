@@ -1,23 +1,25 @@
 """Token ids of texts, with the ids of words that were met before kept in memory.
 
 A byte-pair tokenizer first cuts a text at white space and works on each part
-alone, so the parts can be encoded once and looked up from then on. This gives
-the same ids as encoding whole texts, several times faster.
+alone, so the parts can be encoded once and looked up from then on. New parts
+of common letters are cut further, into runs of letters, digits and signs, for
+which the tokenizer's merges alone are asked. This gives the same ids as
+encoding whole texts, several times faster.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-#: Parts kept in memory by each Python worker (some 200 bytes each); beyond that it starts anew.
-KNOWN_PARTS = 1_500_000
-#: New parts that are encoded as one text, with a special token between them.
-JOINED = 200
+#: Parts, and runs within them, kept in memory by each Python worker (some 200 bytes each); beyond that it starts anew.
+KNOWN_PARTS, KNOWN_RUNS = 500_000, 250_000
 
 # White space as tokenizers see it; a single space belongs to the word after it.
 _SPACE = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
@@ -25,12 +27,35 @@ _SPACED_PARTS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}
 # Python's own class, which is faster, differs from it in four control characters.
 _FAST_PARTS, _ODD_SPACE = re.compile(r" ?\S+|\s+(?!\S)|\s+"), re.compile("[\x1c-\x1f]")
 
+# Letters that no Unicode normal form changes. Parts made of these and of ASCII signs are cut into
+# runs as the vocabularies' own patterns do; one keeps a space and whole numbers, the other neither.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_COMMON = re.compile(f" ?[!-~{_LETTERS}]+")
+_SPACED_RUNS = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[0-9]+| ?[^ 0-9{_LETTERS}]+")
+_BARE_RUNS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[^0-9{_LETTERS}]+")
+# Byte-level vocabularies spell each byte as one printable character.
+_SPELLED = {c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(c))[0][0] for c in (32, *range(0xC0, 0x100))}
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, or else in the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Known(dict):
+    """Results of a function, each found when it is first asked for."""
+
+    def __init__(self, find: Callable[[str | bytes], bytes], most: int) -> None:
+        super().__init__()
+        self._find, self._most = find, most
+
+    def __missing__(self, key: str | bytes) -> bytes:
+        if len(self) >= self._most:
+            self.clear()
+        found = self[key] = self._find(key)
+        return found
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned ids of 2 or 4 bytes, without special tokens.
 
@@ -38,49 +63,34 @@ class Encoder:
     """
 
     def __init__(self, path: str, dtype: str) -> None:
-        self._plain, self._joined = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self._plain.encode_special_tokens = True
-        self._between = "<|endoftext|>"
-        self._between_id = self._joined.token_to_id(self._between)
-        self._dtype = dtype
-        self._known: dict[str | bytes, bytes] = {}
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True
+        self._merges = self._tokenizer.model
+        self._id_bytes = [i.to_bytes(np.dtype(dtype).itemsize, "little") for i in range(self._tokenizer.get_vocab_size())]
         # A vocabulary that has an id for a space keeps it with the next word.
-        self._spaced = bool(self._plain.encode(" ", add_special_tokens=False).ids)
+        self._spaced = bool(self._tokenizer.encode(" ", add_special_tokens=False).ids)
+        self._runs = _SPACED_RUNS if self._spaced else _BARE_RUNS
+        self._known_parts, self._known_runs = _Known(self._part, KNOWN_PARTS), _Known(self._run, KNOWN_RUNS)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        return [b"".join(map(self._known_parts.__getitem__, self._parts(text))) for text in texts]
 
     def _parts(self, text: str) -> list[str] | list[bytes]:
         if self._spaced:
             return (_SPACED_PARTS if _ODD_SPACE.search(text) else _FAST_PARTS).findall(text)
         return text.encode().lower().split()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        parts = [self._parts(text) for text in texts]
-        known = self._known
-        found = [list(map(known.get, p)) for p in parts]
-        new = list({part for p, f in zip(parts, found, strict=True) if None in f for part, ids in zip(p, f, strict=True) if ids is None})
-        if new:
-            if len(known) + len(new) > KNOWN_PARTS:
-                known.clear()
-                new = list({part for p in parts for part in p})
-            named = {part: part if isinstance(part, str) else part.decode() for part in new}
-            self._learn({part: text for part, text in named.items() if "<|" not in text})
-            for part, text in named.items():
-                if "<|" in text:
-                    known[part] = np.array(self._plain.encode(text, add_special_tokens=False).ids, self._dtype).tobytes()
-            found = [map(known.__getitem__, p) for p in parts]
-        return [b"".join(f) for f in found]
-
-    def _learn(self, named: dict[str | bytes, str]) -> None:
-        parts = list(named)
-        groups = [parts[i : i + JOINED] for i in range(0, len(parts), JOINED)]
-        encoded = self._joined.encode_batch_fast([self._between.join(map(named.__getitem__, g)) for g in groups], add_special_tokens=False)
-        for group, one in zip(groups, encoded, strict=True):
-            ids = np.array(one.ids, self._dtype)
-            ends = [*np.flatnonzero(ids == self._between_id).tolist(), len(ids)]
-            width, data, start = ids.itemsize, ids.tobytes(), 0
-            for part, end in zip(group, ends, strict=True):
-                self._known[part] = data[start * width : end * width]
-                start = end + 1
+    def _part(self, part: str | bytes) -> bytes:
+        text = part if self._spaced else part.decode().lower()
+        if _COMMON.fullmatch(text):
+            return b"".join(map(self._known_runs.__getitem__, self._runs.findall(text)))
+        # Other letters may change under normal forms or lower-casing: the tokenizer sees them as they are.
+        text = part if self._spaced else part.decode()
+        return b"".join(map(self._id_bytes.__getitem__, self._tokenizer.encode(text, add_special_tokens=False).ids))
+
+    def _run(self, run: str) -> bytes:
+        return b"".join([self._id_bytes[token.id] for token in self._merges.tokenize(run.translate(_SPELLED))])
 
 
 @lru_cache(maxsize=4)
