@@ -206,22 +206,18 @@ def column_graph(column_edges: DataFrame) -> DataFrame:
 def column_roots(column_edges: DataFrame) -> DataFrame:
     """Each fed column with every root column (fed by nothing) that its values come from.
 
-    One search per fed column, all run together: the frontier carries the
-    column it started from. A column whose ancestors all lie on cycles has
-    no root and no row.
+    One search downward per root, all run together: the frontier carries the
+    root it started from, so the search holds little more than the answer. A
+    column whose ancestors all lie on cycles has no root and no row.
     """
     edges = column_graph(column_edges)
-    up = g.reverse(edges, COLUMN_KEYS)
-    starts = edges.select(F.col("dst_node_id").alias("node_id"),
-                          F.col("dst_column_name").alias("column_name")).distinct()
-    starts = starts.select(F.col("node_id").alias("o_node"), F.col("column_name").alias("o_col"),
-                           "node_id", "column_name")
-    reached = g.bfs(up, starts, COLUMN_KEYS, origin=["o_node", "o_col"])
     fed = edges.select(F.col("dst_node_id").alias("node_id"),
                        F.col("dst_column_name").alias("column_name")).distinct()
-    roots = reached.join(fed, COLUMN_KEYS, "left_anti")
-    return roots.select(F.col("o_node").alias("node_id"), F.col("o_col").alias("column_name"),
-                        F.col("node_id").alias("root_node_id"), F.col("column_name").alias("root_column"))
+    roots = edges.select(F.col("src_node_id").alias("node_id"),
+                         F.col("src_column_name").alias("column_name")).distinct().join(fed, COLUMN_KEYS, "left_anti")
+    starts = roots.select(F.col("node_id").alias("root_node_id"), F.col("column_name").alias("root_column"), *COLUMN_KEYS)
+    reached = g.bfs(edges, starts, COLUMN_KEYS, origin=["root_node_id", "root_column"])
+    return reached.where("distance > 0").select(*COLUMN_KEYS, "root_node_id", "root_column")
 
 
 def column_impact(nodes: DataFrame, column_edges: DataFrame, source_name: str = ORDERS_SOURCE,

@@ -167,3 +167,18 @@ def test_tagged_search_from_filtered_starts(spark, seed):
     both = {r["node_id"] for r in lineage.downstream_of_all(
         frame(spark, edges), starts.select("node_id", F.col("tag").alias("selection")), 2).collect()}
     assert both == set(py_bfs(edges, [0])) & set(py_bfs(edges, [3]))
+
+
+def test_a_round_shuffles_only_its_frontier(spark):
+    edges = spark.range(300).selectExpr("id AS src_node_id", "(id * 7) % 300 AS dst_node_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = g.prepared_edges(edges)
+        frontier = spark.range(50).withColumnRenamed("id", "src_node_id")
+        joined = frontier.join(kept, "src_node_id")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert joined.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
