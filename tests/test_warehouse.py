@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordervault.contracts import CONTRACTS
+from ordervault.operators.updates import OrderNotFoundError
 from ordervault.plans import models, warehouse
 from ordervault.plans.catalog import census, register_namespace
-from ordervault.plans.changes import append_rows
+from ordervault.plans.changes import append_rows, process_status_changes
 from ordervault.sources.catalog import PROJECT_TABLES, LandedTables, UnknownSourceError, source_scan
 from ordervault.sources.replication import rerun_replication
 from ordervault.sources.store import TableStore
@@ -109,3 +110,37 @@ def test_append_takes_a_clean_batch_and_refuses_a_bad_one_whole(spark, tmp_path)
     for bad in (order(2), order(6, customer=9), order(6, status="x" * 51)):
         batch = spark.createDataFrame([order(5), bad], schema)
         assert ids(append_rows(store, "orders", batch, customers)) == [1, 2, 3, 4]
+
+
+def test_strict_status_changes_write_nothing_when_an_order_is_unknown(spark, odd, tmp_path):
+    tables = LandedTables(spark, odd)
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.create_namespace()
+    known = tables.orders.limit(1)
+    with pytest.raises(OrderNotFoundError):
+        process_status_changes(store, known, tables.status_changes, datetime(2024, 5, 1), strict=True)
+    assert store.tables() == []
+
+
+def test_nightly_refresh_publishes_a_clean_mart_and_keeps_it_when_a_test_fails(spark, tmp_path):
+    # Customers, products, orders and lines are made up for the test.
+    emails = {1: "one@example.org", 2: "two@example.org"}
+
+    def source(name):
+        return {
+            "customers": spark.createDataFrame([(i, "Ann", "Other", e) for i, e in emails.items()], "customer_id long, first_name string, last_name string, email string"),
+            "products": spark.createDataFrame([(1, "lamp", Decimal("4.00"))], "product_id long, product_name string, price decimal(10,2)"),
+            "orders": spark.createDataFrame([(10 * i, i, "pending") for i in emails], "order_id long, customer_id long, status string"),
+            "order_items": spark.createDataFrame([(1, 10, 1, 2, Decimal("4.00"))], "order_item_id long, order_id long, product_id long, quantity long, unit_price decimal(10,2)"),
+        }[name]
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    results = warehouse.nightly_refresh(spark, source, store).collect()
+    # One declared test names a column that the customer model lacks: it can't run, and stops nothing.
+    assert len(results) == 17 and [(r.column_name, r.status) for r in results if r.status != "pass"] == [("customer_name", "error")]
+    assert sorted(r.order_id for r in store.read("mart_order_summary").collect()) == [10, 20]
+
+    emails[3] = "one@example.org"  # an address that is already taken
+    failed = [(r.model, r.column_name, r.test) for r in warehouse.nightly_refresh(spark, source, store).collect() if r.status == "fail"]
+    assert failed == [("stg_customers", "email", "unique")]
+    assert store.read("orders").count() == 3 and store.read("mart_order_summary").count() == 2
