@@ -18,7 +18,10 @@ No link between different texts is given up.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,21 +36,40 @@ from ordervault.operators.components import connected_components
 SHINGLE_WORDS = 5
 #: Documents are linked from this many hundredths of common shingles.
 SIMILARITY_PERCENT = 85
-#: Two bands (one of minima, one of maxima) for every ROWS permutations. At a
-#: similarity of 0.85, 56 bands of 9 rows miss a pair about once in 2 million.
-BANDS, ROWS = 56, 9
-#: Signature values that must agree before two texts are compared in full. At a
-#: similarity of 0.85 the mean is 428 of 504, and 380 lies 4 to 6 deviations below.
-AGREEING = 380
-#: Signature values of which one bit travels with a bucket's members, 64 to a word, and how many
-#: of these bits may differ: at a similarity of 0.85 the mean is 19 of 256, and 46 lies 6 deviations above.
-BIT_WORDS, DIFFERING = 4, 46
+#: Chance that a pair just similar enough shares no band, and signature values at most.
+MISSED, VALUES = 4e-7, 504
+#: Signature values of which one bit travels with a bucket's members, 64 to a word.
+BIT_WORDS = 4
 #: Leaders of a bucket in the first round, and by how much their number grows.
 LEADERS, GROWTH = 1, 16
 
-_PERMUTATIONS = BANDS // 2 * ROWS
-_FACTORS = mix(np.arange(11, 11 + _PERMUTATIONS, dtype=np.uint64)) | np.uint64(1)
-_BAND_FACTORS = mix(np.arange(901, 901 + ROWS, dtype=np.uint64)) | np.uint64(1)
+
+
+class Banding(NamedTuple):
+    """How signatures are cut into bands and judged, for one least similarity."""
+
+    bands: int  #: half of them of minima, half of maxima
+    rows: int  #: values in a band
+    agreeing: int  #: values that must agree before two texts are compared in full, 6 deviations below the mean
+    differing: int  #: signature bits that may differ, 6.4 deviations above the mean
+
+    def factors(self) -> tuple[np.ndarray, np.ndarray]:
+        """Odd numbers that permute the shingle hashes, and those that make a band's key."""
+        return tuple(mix(np.arange(first, first + n, dtype=np.uint64)) | np.uint64(1) for first, n in ((11, self.bands // 2 * self.rows), (901, self.rows)))
+
+
+@lru_cache
+def banding(percent: int) -> Banding:
+    """The longest bands with which no more than MISSED of the pairs at ``percent`` are missed by VALUES values."""
+    alike = min(max(percent, 1), 99) / 100
+    for rows in range(VALUES // 2, 0, -1):
+        needed = max(math.log(MISSED) / math.log1p(-(alike**rows)), 64 * BIT_WORDS / rows)
+        bands = 2 * math.ceil(needed / 2)
+        if bands * rows <= VALUES or rows == 1:
+            break
+    values, bits, differ = bands * rows, 64 * BIT_WORDS, (1 - alike) / 2
+    return Banding(bands, rows, max(0, int(values * alike - 6 * math.sqrt(values * alike * (1 - alike)))),
+                   int(bits * differ + 6.4 * math.sqrt(bits * differ * (1 - differ))))
 
 
 def shingle_set(words: np.ndarray, n: int = SHINGLE_WORDS) -> np.ndarray:
@@ -57,18 +79,18 @@ def shingle_set(words: np.ndarray, n: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(gram_hashes(words, min(n, len(words))))
 
 
-def min_max_signature(shingles: np.ndarray) -> np.ndarray:
+def min_max_signature(shingles: np.ndarray, plan: Banding, factors: np.ndarray) -> np.ndarray:
     """Minima and maxima of a non-empty set under every permutation, a row for each band."""
-    low, high = np.full(_PERMUTATIONS, 2**64 - 1, np.uint64), np.zeros(_PERMUTATIONS, np.uint64)
+    low, high = np.full(len(factors), 2**64 - 1, np.uint64), np.zeros(len(factors), np.uint64)
     for at in range(0, len(shingles), 1024):
-        values = shingles[at : at + 1024] * _FACTORS[:, None]
+        values = shingles[at : at + 1024] * factors[:, None]
         low, high = np.minimum(low, values.min(axis=1)), np.maximum(high, values.max(axis=1))
-    return mix(np.concatenate([low, high])).reshape(BANDS, ROWS)
+    return mix(np.concatenate([low, high])).reshape(plan.bands, plan.rows)
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
+def band_keys(signature: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band of a signature."""
-    return mix((signature * _BAND_FACTORS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+    return mix((signature * factors).sum(axis=1, dtype=np.uint64) + np.arange(len(signature), dtype=np.uint64))
 
 
 def signature_bits(signature: np.ndarray) -> np.ndarray:
@@ -76,34 +98,41 @@ def signature_bits(signature: np.ndarray) -> np.ndarray:
     return np.packbits((signature.ravel()[: 64 * BIT_WORDS] >> np.uint64(9)).astype(np.uint8) & 1).view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, texts in text_slices(batch.column("text")):
-            words = split_words(texts, lower=True)
-            counts, sums, xors, bands, bits, sketches, packed = [], [], [], [], [], [], []
-            for a, b, text in zip(words.first[:-1], words.first[1:], texts, strict=True):
-                shingles = shingle_set(words.hash[a:b])
-                spread = mix(shingles + np.uint64(77))
-                counts.append(len(shingles))
-                sums.append(int(spread.sum(dtype=np.uint64).astype(np.int64)))
-                xors.append(int(np.bitwise_xor.reduce(mix(spread)).astype(np.int64)) if len(shingles) else 0)
-                signature = min_max_signature(shingles) if len(shingles) else np.zeros((0, ROWS), np.uint64)
-                bands.append(band_keys(signature).view(np.int64) if len(shingles) else [])
-                bits.append(signature_bits(signature) if len(shingles) else [])
-                sketches.append(signature.astype(np.uint8).tobytes())
-                packed.append(pack(text.as_buffer().to_pybytes()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(row, len(texts)), pa.array(counts, pa.int64()), pa.array(sums, pa.int64()),
-                 pa.array(xors, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64())),
-                 pa.array(sketches, pa.binary()), pa.array(packed, pa.binary())],
-                ["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "bits", "sketch", "packed"])
-
-
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree in at least AGREEING values, judged by a byte of each."""
-    for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("sketch_a", "sketch_b"))
-        yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= AGREEING))
+def _signatures(plan: Banding):
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        permute, join = plan.factors()
+        for batch in batches:
+            for row, texts in text_slices(batch.column("text")):
+                words = split_words(texts, lower=True)
+                counts, sums, xors, bands, bits, sketches, packed = [], [], [], [], [], [], []
+                for a, b, text in zip(words.first[:-1], words.first[1:], texts, strict=True):
+                    shingles = shingle_set(words.hash[a:b])
+                    spread = mix(shingles + np.uint64(77))
+                    counts.append(len(shingles))
+                    sums.append(int(spread.sum(dtype=np.uint64).astype(np.int64)))
+                    xors.append(int(np.bitwise_xor.reduce(mix(spread)).astype(np.int64)) if len(shingles) else 0)
+                    signature = min_max_signature(shingles, plan, permute) if len(shingles) else np.zeros((0, plan.rows), np.uint64)
+                    bands.append(band_keys(signature, join).view(np.int64) if len(shingles) else [])
+                    bits.append(signature_bits(signature) if len(shingles) else [])
+                    sketches.append(signature.astype(np.uint8).tobytes())
+                    packed.append(pack(text.as_buffer().to_pybytes()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(row, len(texts)), pa.array(counts, pa.int64()), pa.array(sums, pa.int64()),
+                     pa.array(xors, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64())),
+                     pa.array(sketches, pa.binary()), pa.array(packed, pa.binary())],
+                    ["doc_id", "n_shingles", "set_sum", "set_xor", "bands", "bits", "sketch", "packed"])
+
+    return signed
+
+
+def _alike(plan: Banding):
+    """Pairs whose signatures agree in enough values, judged by a byte of each."""
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, plan.bands * plan.rows) for c in ("sketch_a", "sketch_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= plan.agreeing))
+
+    return alike
 
 
 def _confirmed(percent: int):
@@ -140,7 +169,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     without a group, as kept. An empty table gives an empty result.
     """
     signed = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, bits array<long>, sketch binary, packed binary"),
+        _signatures(banding(percent)), "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, bits array<long>, sketch binary, packed binary"),
         "near-duplicate-signatures")
     same_set = ["set_sum", "set_xor", "n_shingles"]
     worded = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -196,14 +225,14 @@ def _may_link(percent: int) -> Column:
     sizes = F.col("n_shingles"), F.col("leader.n_shingles")
     differing = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("leader.bits")[i])) for i in range(BIT_WORDS))
     return ((F.col("component") != F.col("leader.component")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-            & (differing <= DIFFERING))
+            & (differing <= banding(percent).differing))
 
 
 def _confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough; texts are fetched for those with like signatures."""
     pairs = (pairs.join(texts.select(F.col("first_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
              .join(texts.select(F.col("first_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-             .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike, "a long, b long").distinct())
+             .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike(banding(percent)), "a long, b long").distinct())
     return (pairs.join(texts.select(F.col("first_id").alias("a"), F.col("packed").alias("text_a")), "a")
             .join(texts.select(F.col("first_id").alias("b"), F.col("packed").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(percent), "a long, b long"))
