@@ -6,12 +6,13 @@ step. Walks over sequences with few edits between them fall back into step, so
 a small edit distance becomes a small Hamming distance. Sampling a few places
 of the embedding gives a hash key that such sequences share with a fair chance;
 many walks and samples bring the chance near one. Pairs that share a key are
-confirmed by their exact edit distance in words.
+confirmed by the exact edit distance in words between the item and the closest
+part of the window and its surroundings, as added or dropped words shift its ends.
 
 Only windows that can be close to an item are embedded: with at most k edits,
 all but 3k of an item's three-word strings must remain. Their hashes are held in a
-bit table of fixed size, which is all that is sent to the tasks, however large
-the benchmark is. Windows and items meet in an ordinary join on their keys.
+table of a few bits for each, which is all that is sent to the tasks; strings that
+collide in it only add windows. Windows and items meet in an ordinary join on their keys.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from ordervault.llm.words import gram_hashes, mix, split_words, text_slices, who
 MAX_EDITS = 0.1
 #: Walks per window, hash keys drawn from each, and places in a key.
 WALKS, SAMPLES, PLACES = 8, 6, 5
-#: Bits of the table of three-word strings (2 MB).
-TABLE_BITS = 1 << 24
+#: Bits for each distinct three-word string in the table, and bits of the table at least (2 MB).
+BITS_PER_STRING, LEAST_BITS = 16, 1 << 24
 GRAM = 3
 
 _KEYS = "array<long>"
@@ -68,15 +69,26 @@ def walk_keys(windows: np.ndarray) -> np.ndarray:
     return mix(sums.reshape(-1, count).T + numbers)
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """Fewest insertions, deletions and replacements of words that turn ``a`` into ``b``."""
-    place = np.arange(len(b) + 1)
-    row = place.copy()
-    for i, word in enumerate(a):
-        best = np.minimum(row[1:] + 1, row[:-1] + (b != word))
-        best = np.concatenate([[i + 1], best])
-        row = np.minimum.accumulate(best - place) + place
-    return int(row[-1])
+def _distances(item: np.ndarray, words: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Edits between an item and the words up to each place; ``row`` has those of an empty item."""
+    place = np.arange(len(words) + 1)
+    for word in item:
+        best = np.minimum(row[1:] + 1, row[:-1] + (words != word))
+        row = np.minimum.accumulate(np.concatenate([row[:1] + 1, best]) - place) + place
+    return row
+
+
+def closest_part(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
+    """The part of ``words`` with the fewest insertions, deletions and replacements from an item: edits, start and size.
+
+    Among equals, one that lies in the middle and is as long as the item comes first.
+    """
+    size, place = len(item), np.arange(len(words) + 1)
+    ends = _distances(item, words, np.zeros(len(place), np.int64))
+    end = int(np.lexsort((abs(2 * place - len(words) - size), ends))[0])
+    sizes = _distances(item[::-1], words[:end][::-1], place[: end + 1])
+    length = int(np.lexsort((abs(place[: end + 1] - size), sizes))[0])
+    return int(ends[end]), end - length, length
 
 
 def _list_array(rows: np.ndarray) -> pa.Array:
@@ -90,28 +102,27 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, (a, b) in enumerate(zip(words.first[:-1], words.first[1:], strict=True)):
                 if b > a:
                     one = words.hash[None, a:b]
-                    grams = gram_hashes(one[0], min(GRAM, b - a)) % np.uint64(TABLE_BITS)
+                    grams = gram_hashes(one[0], min(GRAM, b - a))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("item_id").slice(row + i, 1), pa.array([b - a], pa.int64()), _list_array(one), _list_array(walk_keys(one)), _list_array(grams[None])],
                         ["item_id", "size", "words", "keys", "grams"])
 
 
-def _closest_windows(known: np.ndarray, size: int) -> np.ndarray:
-    """Starts of windows that keep enough strings of items, from running counts of those.
-
-    Where neighbours keep as many, the first and the last of them stand for all.
-    """
+def _near_windows(known: np.ndarray, size: int) -> np.ndarray:
+    """Starts of all windows that keep enough strings of items, from running counts of those."""
     gram = min(GRAM, size)
     grams = size - gram + 1
-    kept = known[grams:] - known[:-grams]
-    near = np.flatnonzero(kept >= max(1, grams - gram * edits_allowed(size)))
-    count = np.concatenate([[0], kept, [0]])
-    left, here, right = count[near], count[near + 1], count[near + 2]
-    return near[(here >= left) & (here >= right) & ((here > left) | (here > right))]
+    return np.flatnonzero(known[grams:] - known[:-grams] >= max(1, grams - gram * edits_allowed(size)))
 
 
 def _candidates(table: np.ndarray, sizes: list[int]):
-    """Windows of the given sizes that keep enough of some item's three-word strings."""
+    """Windows of the given sizes that keep enough of some item's three-word strings.
+
+    Each comes with as many words on either side as there may be edits, and may
+    reach as far beyond its text's end; places outside the text hold zero.
+    """
+    beyond = edits_allowed(max(sizes, default=0))
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, list[tuple[np.ndarray, ...]]] = {size: [] for size in sizes}
@@ -120,23 +131,27 @@ def _candidates(table: np.ndarray, sizes: list[int]):
                 known = {}
                 for gram in {min(GRAM, s) for s in sizes}:
                     hashes = gram_hashes(words.hash, gram)
-                    slot = (hashes % np.uint64(TABLE_BITS)).astype(np.int64)
+                    slot = (hashes % np.uint64(8 * len(table))).astype(np.int64)
                     hit = ((table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool) & whole_grams(words, gram)
-                    known[gram] = np.concatenate([[0], np.cumsum(hit)])
+                    known[gram] = np.pad(np.cumsum(hit), (1, 0))
+                    known[gram] = np.pad(known[gram], (0, beyond), mode="edge")
                 for size in sizes:
-                    if len(words.hash) >= size:
-                        start = _closest_windows(known[min(GRAM, size)], size)
-                        text = np.searchsorted(words.first, start, side="right") - 1
-                        whole = start + size <= words.first[text + 1]
-                        start, text = start[whole], text[whole]
-                        found[size].append((row + text, start - words.first[text], words.hash[start[:, None] + np.arange(size)]))
+                    start, edits = _near_windows(known[min(GRAM, size)], size), edits_allowed(size)
+                    text = np.searchsorted(words.first, start, side="right") - 1
+                    whole = start + size <= words.first[text + 1] + edits
+                    start, text = start[whole], text[whole]
+                    if len(start):
+                        place = start[:, None] + np.arange(-edits, size + edits)
+                        inside = (place >= words.first[text, None]) & (place < words.first[text + 1, None])
+                        found[size].append((row + text, start - words.first[text], np.where(inside, words.hash[np.where(inside, place, 0)], np.uint64(0))))
             for size, parts in found.items():
                 of, start, windows = (np.concatenate(p) for p in zip(*parts, strict=True)) if parts else ([], [], [])
+                edits = edits_allowed(size)
                 for at in range(0, len(of), 4000):
                     some = windows[at : at + 4000]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("doc_id").take(pa.array(of[at : at + 4000])), pa.array(start[at : at + 4000]),
-                         pa.array(np.full(len(some), size, np.int64)), _list_array(some), _list_array(walk_keys(some))],
+                         pa.array(np.full(len(some), size, np.int64)), _list_array(some), _list_array(walk_keys(some[:, edits : edits + size]))],
                         ["doc_id", "start", "size", "words", "keys"])
 
     return find
@@ -144,9 +159,21 @@ def _candidates(table: np.ndarray, sizes: list[int]):
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        edits = [edit_distance(np.array(a), np.array(b)) for a, b in zip(batch.column("words").to_pylist(), batch.column("item_words").to_pylist(), strict=True)]
-        batch = batch.select(["doc_id", "item_id", "start", "size"]).append_column("edits", pa.array(edits, pa.int64()))
-        yield batch.filter(pa.array([e <= edits_allowed(s) for e, s in zip(edits, batch.column("size").to_pylist(), strict=True)], pa.bool_()))
+        rows = []
+        columns = (batch.column(c).to_pylist() for c in ("start", "words", "item_words"))
+        for i, (start, words, item) in enumerate(zip(*columns, strict=True)):
+            allowed = edits_allowed(len(item))
+            if words[allowed : allowed + len(item)] == item:
+                rows.append((i, start, len(item), 0))
+                continue
+            around = np.array(words)
+            inside = np.flatnonzero(around)
+            edits, first, size = closest_part(np.array(item), around[inside[0] : inside[-1] + 1])
+            if edits <= allowed:
+                rows.append((i, start - allowed + int(inside[0]) + first, size, edits))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(c).take(pa.array([r[0] for r in rows], pa.int64())) for c in ("doc_id", "item_id")] + [pa.array([r[i] for r in rows], pa.int64()) for i in (1, 2, 3)],
+            ["doc_id", "item_id", "start", "size", "edits"])
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -162,9 +189,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     items = staged(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(
         _items, f"item_id long, size long, words array<long>, keys {_KEYS}, grams array<long>"), "benchmark-items")
-    bytes_ = items.select(F.explode("grams").alias("g")).groupBy(F.expr("g >> 6").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(g & 63 as int)))").alias("bits")).toPandas()  # at most TABLE_BITS / 64 rows
-    table = np.zeros(TABLE_BITS // 64, np.int64)
+    strings = items.select(F.explode("grams").alias("g"))
+    bits = max(LEAST_BITS, 1 << (BITS_PER_STRING * strings.agg(F.approx_count_distinct("g")).first()[0]).bit_length())
+    strings = strings.select(F.col("g").bitwiseAND(F.lit(bits - 1)).alias("g"))
+    bytes_ = strings.groupBy(F.expr("g >> 6").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(g & 63 as int)))").alias("bits")).toPandas()  # at most bits / 64 rows
+    table = np.zeros(bits // 64, np.int64)
     table[bytes_["word"].to_numpy(np.int64)] = bytes_["bits"].to_numpy(np.int64)
     sizes = sorted(r.size for r in items.select("size").distinct().collect())  # lengths, not items
     windows = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
