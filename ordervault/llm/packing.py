@@ -13,6 +13,7 @@ sequences part-filled among thousands.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -68,19 +69,22 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, max_tokens: in
     """Tokenize documents and pack them into as few sequences as best-fit finds.
 
     ``docs`` has ``doc_id`` (integer) and ``text``; other columns are ignored.
-    ``end_id`` follows each document. A document longer than ``max_tokens`` is
-    cut into full pieces, with the rest as its first piece. Returns a row per
+    ``end_id`` follows each document. A sequence has at most ``max_tokens`` tokens
+    and ``max_documents`` pieces, whose squared lengths sum to ``max_attention``
+    at most. A document too long for one sequence is cut into full pieces, with
+    the rest as its first piece. Returns a row per
     piece: ``doc_id, piece, start, length, ids`` (little-endian unsigned 32-bit),
     ``sequence_id`` and ``offset`` (its place there). A null text is an empty
     document of one token; rows without an id, and rows that share one, are
     packed like all others. An empty table gives an empty result.
     """
+    capacities = max_tokens, max_documents or max_tokens, max_attention or max_tokens**2
     # The attention cost of one full piece must fit, or it could never be placed.
-    capacities = max_tokens, max_documents or max_tokens, max(max_attention or 0, max_tokens**2)
+    piece = min(max_tokens, math.isqrt(capacities[2]))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
-        end, width = np.array([end_id], "<u4").tobytes(), 4 * max_tokens
+        end, width = np.array([end_id], "<u4").tobytes(), 4 * piece
         number = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
         held = 0
