@@ -14,6 +14,7 @@ conversation at hand a task keeps a byte and a digest a turn, no texts.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from functools import cache
 from heapq import heappop, heappush
@@ -241,3 +242,17 @@ def apply_repairs(turns: DataFrame, plans: DataFrame) -> DataFrame:
         return in_batches(repaired(), _TURN, lambda row: len(row[3]))
 
     return rows.select("conv_id", "role", "text", "audit").mapInArrow(repair, "conv_id long, place long, role string, text string, edit string")
+
+
+def repaired_digests(repaired: DataFrame) -> DataFrame:
+    """SHA-256 of each conversation's ``role:text`` lines, straight from :func:`apply_repairs`, whose order it relies on."""
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> Iterator[tuple]:
+            for conv_id, turns in groupby(rows_of(batches), key=lambda r: r[0]):
+                sha = hashlib.sha256()
+                for _, place, role, text in turns:
+                    sha.update(f"{chr(10) * (place > 0)}{role}:{text}".encode())
+                yield conv_id, sha.hexdigest()
+        return in_batches(found(), pa.schema([("conv_id", pa.int64()), ("repaired_sha256", pa.string())]))
+
+    return repaired.select("conv_id", "place", "role", "text").mapInArrow(digest, "conv_id long, repaired_sha256 string")
