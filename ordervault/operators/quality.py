@@ -16,6 +16,7 @@ scale with the table and never bring rows to the driver:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,53 +148,51 @@ TEST_RESULT_SCHEMA = "model string, column_name string, test string, status stri
 def run_data_tests(models: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFrame:
     """Run unique and not-null tests; each is 'pass', 'fail' or 'error'.
 
-    All not-null tests of a model are ``count_if`` terms of one aggregate
-    pass over it; each unique test is one grouped count. A test naming a
-    column the model lacks is 'error' with NULL failures and does not stop
-    the others. The results are one DataFrame, evaluated as one job.
+    Each model is read once for all its tests (see :func:`_failures`). A test
+    naming a column the model lacks, or a model that was not built, is 'error'
+    with NULL failures and does not stop the others. The results are one
+    DataFrame, evaluated as one job.
     """
     spark = next(iter(models.values())).sparkSession
     parts: list[DataFrame] = []
     errors: list[tuple] = []
-    by_model: dict[str, list[DataTest]] = {}
-    for t in tests:
-        by_model.setdefault(t.model, []).append(t)
-    for model, model_tests in by_model.items():
-        if model not in models:         # a model that was not built: its tests cannot run
-            errors.extend((t.model, t.column, t.test, "error", None) for t in model_tests)
-            continue
-        df = models[model]
-        present = {c.lower(): c for c in df.columns}
-        nn_terms = []
-        for t in model_tests:
-            col = present.get(t.column.lower())
-            if col is None:
-                errors.append((t.model, t.column, t.test, "error", None))
-                continue
-            if t.test == "not_null":
-                nn_terms.append((t, F.count_if(F.col(col).isNull()).alias(f"nn_{len(nn_terms)}")))
-            elif t.test == "unique":
-                dupes = unique(df, col).agg(F.count(F.lit(1)).alias("failures"))
-                parts.append(dupes.select(F.lit(t.model).alias("model"), F.lit(t.column).alias("column_name"),
-                                          F.lit(t.test).alias("test"), F.col("failures")))
-            else:
-                errors.append((t.model, t.column, t.test, "error", None))
-        if nn_terms:
-            counts = df.agg(*[term for _, term in nn_terms])
-            stacked = counts.select(F.explode(F.array(*[
-                F.struct(F.lit(t.model).alias("model"), F.lit(t.column).alias("column_name"),
-                         F.lit(t.test).alias("test"), F.col(f"nn_{i}").alias("failures"))
-                for i, (t, _) in enumerate(nn_terms)])).alias("r")).select("r.*")
-            parts.append(stacked)
-    out = None
-    for p in parts:
-        p = p.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
-        p = p.select("model", "column_name", "test", "status", F.col("failures").cast("bigint"))
-        out = p if out is None else out.unionByName(p)
+    for model in dict.fromkeys(t.model for t in tests):
+        columns = {c.lower(): c for c in models[model].columns} if model in models else {}
+        own = [t for t in tests if t.model == model]
+        able = [t for t in own if t.column.lower() in columns and t.test in ("unique", "not_null")]
+        errors.extend((t.model, t.column, t.test, "error", None) for t in own if t not in able)
+        if able:
+            parts.append(_failures(models[model], able, columns))
+    results = [p.select("model", "column_name", "test", F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"), "failures")
+               for p in parts]
     if errors:
-        err = spark.createDataFrame(errors, TEST_RESULT_SCHEMA)
-        out = err if out is None else out.unionByName(err)
-    return out
+        results.append(spark.createDataFrame(errors, TEST_RESULT_SCHEMA))
+    return reduce(DataFrame.unionByName, results)
+
+
+def _failures(df: DataFrame, tests: list[DataTest], columns: dict[str, str]) -> DataFrame:
+    """Failures of each test from one pass over a model.
+
+    Every row gives one value for each column that must be unique, and with the
+    first of them the row's nulls in the other columns. Values are counted in
+    groups, which the map tasks combine first, and the nulls are summed along.
+    """
+    value = lambda t: F.col(columns[t.column.lower()])
+    unique_tests = [t for t in tests if t.test == "unique"]
+    null_tests = [t for t in tests if t.test == "not_null"]
+    nulls = [value(t).isNull().cast("long").alias(f"null_{i}") for i, t in enumerate(null_tests)]
+    none = [F.lit(0).cast("long").alias(f"null_{i}") for i in range(len(null_tests))]
+    given = [value(t).cast("string") for t in unique_tests] or [F.lit(None).cast("string")]
+    rows = df.select(F.explode(F.array(*[F.struct(F.lit(i).alias("test"), v.alias("value"), *(none if i else nulls))
+                                         for i, v in enumerate(given)])).alias("r")).select("r.*")
+    groups = rows.groupBy("test", "value").agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"null_{i}").alias(f"null_{i}") for i in range(len(null_tests))])
+    repeated = F.col("value").isNotNull() & (F.col("n") > 1)
+    counts = groups.agg(*[F.count_if(repeated & (F.col("test") == i)).alias(f"unique_{i}") for i in range(len(unique_tests))],
+                        *[F.coalesce(F.sum(f"null_{i}"), F.lit(0)).alias(f"null_{i}") for i in range(len(null_tests))])
+    found = [(t, f"unique_{i}") for i, t in enumerate(unique_tests)] + [(t, f"null_{i}") for i, t in enumerate(null_tests)]
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(t.model).alias("model"), F.lit(t.column).alias("column_name"), F.lit(t.test).alias("test"), F.col(c).alias("failures"))
+        for t, c in found])).alias("r")).select("r.*")
 
 
 # ---------------------------------------------------------------- duplicates

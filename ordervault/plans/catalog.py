@@ -9,6 +9,8 @@ the documented ones, matching names without regard to letter case.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +21,16 @@ from ordervault.session import new_run_dir
 from ordervault.sources.catalog import PROJECT_TABLES, LandedTables
 
 
-def register_namespace(spark: SparkSession, database: str, location: str,
-                       tables: dict[str, str]) -> None:
-    """Create a catalog database whose tables point at existing Parquet data (no copy)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    for name, path in tables.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name.lower()} USING parquet LOCATION '{path}'")
+@contextmanager
+def namespace(spark: SparkSession, database: str, location: str, tables: dict[str, str]) -> Iterator[str]:
+    """A catalog database whose tables point at existing Parquet data (no copy), until the block ends."""
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    try:
+        for name, path in tables.items():
+            spark.sql(f"CREATE TABLE {database}.{name.lower()} USING parquet LOCATION '{path}'")
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")     # the tables are external: their data stays
 
 
 def census(spark: SparkSession, database: str) -> DataFrame:
@@ -36,10 +42,10 @@ def census(spark: SparkSession, database: str) -> DataFrame:
 
 def table_census_job(spark: SparkSession, root: str) -> DataFrame:
     t = LandedTables(spark, root)
-    database = f"landed_{uuid.uuid4().hex[:10]}"
-    register_namespace(spark, database, new_run_dir(spark, "census"),
-                       {name: t.path(name) for name in PROJECT_TABLES})
-    return census(spark, database)
+    with namespace(spark, f"landed_{uuid.uuid4().hex[:10]}", new_run_dir(spark, "census"),
+                   {name: t.path(name) for name in PROJECT_TABLES}) as database:
+        counts = census(spark, database)
+        return spark.createDataFrame(counts.collect(), counts.schema)     # one row per table
 
 
 def column_catalog(node_columns: DataFrame, column_docs: DataFrame) -> DataFrame:

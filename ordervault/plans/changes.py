@@ -27,6 +27,7 @@ from ordervault.sources.store import TableStore
 BATCH_TIME = "2024-07-01 00:00:00"
 
 ORDER_COLUMNS = u.ORDER_COLUMNS
+MART = "mart_order_summary"
 
 
 def order_exists_job(spark: SparkSession, root: str) -> DataFrame:
@@ -149,17 +150,15 @@ def order_status_versions_job(spark: SparkSession, root: str) -> DataFrame:
     return order_status_versions(t.status_changes, t.orders)
 
 
-def refresh_mart(mart: DataFrame, changes: DataFrame, now) -> DataFrame:
-    """Bring a built order mart up to date after a batch of status changes.
+def patch_mart(mart: DataFrame, winners: DataFrame, now) -> DataFrame:
+    """Mart rows after status changes, of which ``winners`` has the last one per order.
 
     A status change alters only an order's status and updated_at, which the
-    mart copies from the order; line totals and the customer are untouched.
-    So only the rows of changed orders are patched from the winning requests,
-    and nothing is re-aggregated.
+    mart copies from the order; line totals and the customer are untouched, so
+    nothing is aggregated again.
     """
-    winners = u.winning_changes(changes).select("order_id", "new_status", F.lit(True).alias("_hit"))
     hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return (mart.join(winners, "order_id", "left")
+    return (mart.join(winners.select("order_id", "new_status", F.lit(True).alias("_hit")), "order_id", "left")
             .select("order_id", "order_date",
                     F.when(hit, F.col("new_status")).otherwise(F.col("status")).alias("status"),
                     "total_amount", "customer_id", "customer_email", "item_count",
@@ -168,11 +167,15 @@ def refresh_mart(mart: DataFrame, changes: DataFrame, now) -> DataFrame:
                     .otherwise(F.col("updated_at")).alias("updated_at")))
 
 
-def refresh_mart_after_changes(store: TableStore, mart: DataFrame, changes: DataFrame, now) -> DataFrame:
-    """Patch the mart for a change batch and replace the stored mart atomically."""
-    store.create_namespace()
-    store.replace("mart_order_summary", refresh_mart(mart, changes, now))
-    return store.read("mart_order_summary")
+def refresh_mart_after_changes(store: TableStore, changes: DataFrame, now) -> DataFrame:
+    """Bring the stored mart, in buckets by order, up to date after a batch of status changes.
+
+    Only buckets that hold a changed order are read and written again; readers
+    see the mart before or after the whole batch. Returns the mart.
+    """
+    winners = u.winning_changes(changes)
+    store.change(MART, winners, lambda rows: patch_mart(rows, winners, now))
+    return store.read(MART)
 
 
 def refresh_mart_after_changes_job(spark: SparkSession, root: str) -> DataFrame:
@@ -180,10 +183,8 @@ def refresh_mart_after_changes_job(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, new_run_dir(spark, "mart-refresh"))
     mart = mart_order_summary(stg_orders(t.orders), stg_customers(t.customers),
                               stg_order_items(t.order_items))
-    store.create_namespace()
-    store.replace("mart_order_summary", mart)
-    return refresh_mart_after_changes(store, store.read("mart_order_summary"), t.status_changes,
-                                      BATCH_TIME)
+    store.replace(MART, mart, bucket_by="order_id")
+    return refresh_mart_after_changes(store, t.status_changes, BATCH_TIME)
 
 
 # ---------------------------------------------------------------- validated publish
@@ -371,18 +372,25 @@ def insert_checks(batch: DataFrame, existing: DataFrame, customers: DataFrame) -
 def append_rows(store: TableStore, name: str, batch: DataFrame, customers: DataFrame) -> DataFrame:
     """Insert a batch into a stored orders table, all or nothing.
 
-    The batch is validated before anything becomes visible; if any check
-    finds a violation the stored table stays as it was. Returns the table
-    readers now see.
+    The batch is written once, beside the table, and validated there. It becomes
+    part of the table if no check finds a violation, else it is discarded and the
+    stored table stays as it was. Rows of the table are not written again.
+    Returns the table readers now see.
     """
     existing = store.read(name)
-    results = insert_checks(batch, existing, customers).collect()     # a handful of rows
+    version = store.write_insert(name, batch)
+    results = insert_checks(store.added(name, version), existing, customers).collect()     # a handful of rows
     if all(r["violations"] == 0 for r in results):
-        store.replace(name, existing.unionByName(batch.select(*existing.columns)))
+        store.publish(name, version)
+    else:
+        store.discard(name, version)
     return store.read(name)
 
 
 def upsert_orders(store: TableStore, name: str, delta: DataFrame) -> DataFrame:
-    """Merge a batch of new and changed orders into a stored table by order_id; idempotent."""
-    store.replace(name, u.merge_by_key(store.read(name), delta, "order_id"))
+    """Merge new and changed orders into a stored table in buckets by order_id; idempotent.
+
+    Only the buckets that an order of the delta belongs to are written again.
+    """
+    store.change(name, delta, lambda rows: u.merge_by_key(rows, delta, "order_id"))
     return store.read(name)

@@ -16,6 +16,7 @@ from ordervault.plans.models import ORDER_ITEM_AGG_SQL
 from ordervault.plans.reports import DAILY_ORDER_STATUS_COUNTS_SQL
 from ordervault.session import new_run_dir
 from ordervault.sources.catalog import LandedTables
+from ordervault.sources.store import TableStore
 from ordervault.streaming import continuous as c
 
 
@@ -33,12 +34,14 @@ def stream_order_item_agg_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_status_changes_job(spark: SparkSession, root: str) -> DataFrame:
-    t = LandedTables(spark, root)
+    """The stored orders table after the whole stream of status change requests."""
     run = new_run_dir(spark, "stream-status")
-    orders = t.orders.select(*c.ORDER_COLUMNS)
-    winners, _ = c.status_changes(spark, orders, _stream(spark, root, "status_changes"),
-                                  f"{run}/log", f"{run}/checkpoint", now=BATCH_TIME)
-    return c.current_orders_after_changes(orders, winners)
+    orders = LandedTables(spark, root).orders.select(*c.ORDER_COLUMNS)
+    table = c.StoredOrders(TableStore(spark, f"{run}/warehouse"))
+    table.create(orders)
+    c.status_changes(spark, orders, _stream(spark, root, "status_changes"), f"{run}/log",
+                     f"{run}/checkpoint", now=BATCH_TIME, table=table)
+    return table.read()
 
 
 def stream_daily_order_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -56,12 +59,15 @@ def stream_orders_upsert_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_recalc_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored orders table after the whole stream of recalculation requests."""
     t = LandedTables(spark, root)
     run = new_run_dir(spark, "stream-recalc")
     orders = t.orders.select(*c.ORDER_COLUMNS)
-    log = c.recalc_requests(spark, orders, t.order_items, _stream(spark, root, "recalc_requests"),
-                            f"{run}/log", f"{run}/checkpoint")
-    return c.current_orders_after_recalc(orders, log)
+    table = c.StoredOrders(TableStore(spark, f"{run}/warehouse"))
+    table.create(orders)
+    c.recalc_requests(spark, orders, t.order_items, _stream(spark, root, "recalc_requests"),
+                      f"{run}/log", f"{run}/checkpoint", table=table)
+    return table.read()
 
 
 # ---------------------------------------------------------------- reference SQL

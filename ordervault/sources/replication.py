@@ -95,25 +95,30 @@ def replicate_tables(source: Callable[[str], DataFrame], store: TableStore,
     return store.spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def abandoned_versions(store: TableStore, tables: list[str]) -> dict[str, list[str]]:
-    """Partial output of an earlier, stopped copy: version folders never published.
+def discard_partial_copies(store: TableStore, tables: list[str]) -> dict[str, list[str]]:
+    """Discard what stopped copies left of each table; return the discarded versions.
 
-    They are never read (readers take only published versions), so a rerun
-    simply writes fresh versions beside them.
+    Such versions were never published, so no reader has seen them. Once
+    discarded they can't be published any more, even by a run that only seemed
+    to have stopped.
     """
-    return {t: store.unpublished_versions(t) for t in tables}
+    found = {t: store.unpublished_versions(t) for t in tables}
+    for table, versions in found.items():
+        for version in versions:
+            store.discard(table, version)
+    return found
 
 
 def rerun_replication(source: Callable[[str], DataFrame], store: TableStore,
                       tables: list[str] | None = None) -> DataFrame:
     """Finish an interrupted copy: replace every table in full again.
 
-    Idempotent: each run publishes complete new versions and adds no rows,
-    and the partial output of a stopped run stays invisible. Returns the row
-    count of each table's current version.
+    Idempotent: partial output of stopped runs is discarded, and each run
+    publishes complete new versions and adds no rows. Returns the row count of
+    each table's current version.
     """
     tables = list(tables or CONTRACTS)
-    abandoned_versions(store, tables)
+    discard_partial_copies(store, tables)
     report = replicate_tables(source, store, tables).collect()
     failed = [r for r in report if r["status"] != "ok"]
     if failed:

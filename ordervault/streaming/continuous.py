@@ -21,10 +21,20 @@ how it merges, and folds itself into a base every ``compact_every`` batches
 - ``orders_upsert``: each batch's rows, one per order id, merged on read.
 - ``recalc_requests``: per batch, the totals of the requested existing
   orders, computed from the order lines as they stand.
+
+The two jobs that change orders can keep a stored orders table (``table``) that
+any other session reads. :func:`publish_changes` brings it up to the log every
+:data:`PUBLISH_EVERY` batches and when a run ends; only the buckets of changed
+orders are written again. The table itself notes the last batch it holds, so a
+job that stopped between a batch and its publication catches up when it runs
+again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,13 +43,30 @@ from ordervault.functions.scalar import timestamp_ntz
 from ordervault.operators import updates as u
 from ordervault.operators.aggregates import order_item_agg
 from ordervault.operators.joins import existing_keys
-from ordervault.streaming.log import BatchLog, appended, newest, summing
+from ordervault.sources.store import TableStore
+from ordervault.streaming.log import BATCH_COLUMN, BatchLog, appended, newest, newest_rows, summing
 
 ORDER_COLUMNS = u.ORDER_COLUMNS
 
 # Batches a log may hold above its base before it folds them into a new base.
 COMPACT_EVERY = 100
 
+# Batches after which a stored table is brought up to its log.
+PUBLISH_EVERY = 20
+
+
+class StoredOrders(NamedTuple):
+    """An orders table in buckets by order_id that a continuous job keeps current."""
+
+    store: TableStore
+    name: str = "orders"
+
+    def create(self, orders: DataFrame) -> None:
+        self.store.replace(self.name, orders, bucket_by="order_id")
+
+    def read(self) -> DataFrame:
+        return self.store.read(self.name)
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,12 +77,40 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
     return reader.parquet(folder)
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now in micro-batches, then stop (resumable)."""
-    query = (stream.writeStream.foreachBatch(handler)
+def run_available(stream: DataFrame, handler, checkpoint: str, publish: Callable[[], None] | None = None) -> None:
+    """Process everything available now in micro-batches, then stop (resumable).
+
+    ``publish`` is called every few batches and at the end.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_id)
+        if publish and batch_id % PUBLISH_EVERY == PUBLISH_EVERY - 1:
+            publish()
+
+    query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if publish:
+        publish()
+
+
+def publish_changes(table: StoredOrders, log: BatchLog, purpose: str, order: str,
+                    apply: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Bring a stored orders table up to the last committed batch of a log.
+
+    ``apply`` takes orders and the newest logged row per order. It changes the
+    same orders the same way if a batch is applied again, so a run that stopped
+    before it noted the batch does no harm. ``purpose`` names the log in the
+    table's notes.
+    """
+    last = log.last_committed()
+    done = table.store.manifest(table.name, table.store.current_version(table.name)).notes.get(purpose, -1)
+    if last > done:
+        rows = log.rows(upto=last)
+        changes = newest_rows(rows, ["order_id"], order)
+        table.store.change(table.name, rows.where(F.col(BATCH_COLUMN) > done).select("order_id"),
+                           lambda orders: apply(orders, changes), notes={purpose: last})
 
 
 # ---------------------------------------------------------------- order line totals
@@ -101,7 +156,8 @@ REJECTED_SCHEMA = T.StructType([
 
 
 def status_changes(spark: SparkSession, orders: DataFrame, changes: DataFrame, log_root: str,
-                   checkpoint: str, now=None, compact_every: int = COMPACT_EVERY) -> tuple[BatchLog, BatchLog]:
+                   checkpoint: str, now=None, compact_every: int = COMPACT_EVERY,
+                   table: StoredOrders | None = None) -> tuple[BatchLog, BatchLog]:
     """Apply change requests as they arrive; ``now`` stamps changes (default: each batch's time)."""
     winners = BatchLog(spark, f"{log_root}/winners", WINNER_SCHEMA, newest(["order_id"], "seq"), compact_every)
     rejected = BatchLog(spark, f"{log_root}/rejected", REJECTED_SCHEMA, appended, compact_every)
@@ -115,14 +171,18 @@ def status_changes(spark: SparkSession, orders: DataFrame, changes: DataFrame, l
         if not rejected.is_committed(batch_id):
             rejected.write(u.rejected_changes(batch, orders), batch_id)
 
-    run_available(changes, handle, checkpoint)
+    publish = (lambda: publish_changes(table, winners, "status changes", "seq", with_changes)) if table else None
+    run_available(changes, handle, checkpoint, publish)
     return winners, rejected
 
 
 def current_orders_after_changes(orders: DataFrame, winners: BatchLog) -> DataFrame:
     """The orders table with, per order, the highest-seq request applied."""
-    w = winners.latest(["order_id"], order="seq").select("order_id", "new_status", "applied_at",
-                                                         F.lit(True).alias("_hit"))
+    return with_changes(orders, winners.latest(["order_id"], order="seq"))
+
+
+def with_changes(orders: DataFrame, winners: DataFrame) -> DataFrame:
+    w = winners.select("order_id", "new_status", "applied_at", F.lit(True).alias("_hit"))
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return (orders.join(w, "order_id", "left")
             .select("order_id", "customer_id", "order_date",
@@ -179,19 +239,25 @@ RECALC_SCHEMA = T.StructType([
 
 
 def recalc_requests(spark: SparkSession, orders: DataFrame, items: DataFrame, requests: DataFrame,
-                    log_root: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> BatchLog:
+                    log_root: str, checkpoint: str, compact_every: int = COMPACT_EVERY,
+                    table: StoredOrders | None = None) -> BatchLog:
     log = BatchLog(spark, log_root, RECALC_SCHEMA, newest(["order_id"]), compact_every)
     known_ids = existing_keys(orders, "order_id")
 
     def totals(batch: DataFrame, _: int) -> DataFrame:
         ids = batch.select("order_id").distinct().join(known_ids, "order_id", "left_semi")
         return u.requested_totals(ids, items)
-    run_available(requests, log.sink(totals), checkpoint)
+    publish = (lambda: publish_changes(table, log, "recalculations", BATCH_COLUMN, with_totals)) if table else None
+    run_available(requests, log.sink(totals), checkpoint, publish)
     return log
 
 
 def current_orders_after_recalc(orders: DataFrame, log: BatchLog) -> DataFrame:
-    t = log.latest(["order_id"]).select("order_id", "total", F.lit(True).alias("_hit"))
+    return with_totals(orders, log.latest(["order_id"]))
+
+
+def with_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    t = totals.select("order_id", "total", F.lit(True).alias("_hit"))
     return (orders.join(t, "order_id", "left")
             .select("order_id", "customer_id", "order_date", "status",
                     F.when(F.col("_hit"), F.col("total")).otherwise(F.col("total_amount"))

@@ -21,7 +21,9 @@ above the base, so a long-running job's reads stay bounded by the base plus
 at most ``compact_every`` batches. Compaction rewrites the merged table, so
 ``compact_every`` trades that rewrite against the number of small folders
 each read opens. A crash during compaction leaves the old base published;
-the next commit compacts again.
+the next commit compacts again. Every batch up to the base is committed, so its
+marker and folder are no longer needed; a compaction removes those that the one
+before it had folded, if this log wrote them in this run.
 """
 
 from __future__ import annotations
@@ -88,11 +90,23 @@ class BatchLog:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.root}/batch-{self._name(batch_id)}"
 
-    def committed(self) -> list[int]:
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.root}/{COMMITTED}/{self._name(batch_id)}"
+
+    def _marked(self) -> list[int]:
         return sorted(int(n) for n in self._fs._list(f"{self.root}/{COMMITTED}"))
 
+    def committed(self) -> list[int]:
+        """Ids of all committed batches; they count up from 0."""
+        base = self._base_batch()
+        return [*range(base + 1), *(b for b in self._marked() if b > base)]
+
+    def last_committed(self) -> int:
+        """The newest committed batch, or -1."""
+        return max([self._base_batch(), *self._marked()])
+
     def is_committed(self, batch_id: int) -> bool:
-        return self._fs._exists(f"{self.root}/{COMMITTED}/{self._name(batch_id)}")
+        return batch_id <= self._base_batch() or self._fs._exists(self._marker(batch_id))
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
         """Append one batch's rows; a batch already committed is skipped. Returns True if written."""
@@ -100,15 +114,15 @@ class BatchLog:
             return False
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
                           F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN))
-        out.write.mode("overwrite").parquet(self.batch_path(batch_id))
-        self._fs._touch(f"{self.root}/{COMMITTED}/{self._name(batch_id)}")
+        self._fs.write_folder(self.batch_path(batch_id), out)
+        self._fs._touch(self._marker(batch_id))
         self._compact_if_due()
         return True
 
     def pending(self) -> list[int]:
         """Committed batches not yet folded into the base."""
         base = self._base_batch()
-        return [b for b in self.committed() if b > base]
+        return [b for b in self._marked() if b > base]
 
     def _compact_if_due(self) -> None:
         if self.merge is not None and self.compact_every and len(self.pending()) >= self.compact_every:
@@ -129,7 +143,7 @@ class BatchLog:
     def rows(self, upto: int | None = None) -> DataFrame:
         """Committed rows not yet folded into the base (up to batch ``upto``), plus the base."""
         base_batch = self._base_batch()
-        paths = [self.batch_path(b) for b in self.committed()
+        paths = [self.batch_path(b) for b in self._marked()
                  if b > base_batch and (upto is None or b <= upto)]
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
         parts = []
@@ -158,10 +172,13 @@ class BatchLog:
         The batches are fixed first, so a batch committed meanwhile stays in
         the log and is read on top of the new base.
         """
-        last = max(self.committed(), default=-1)
-        if last < 0 or last <= self._base_batch():
+        last, folded = self.last_committed(), self._base_batch()
+        if last <= folded:
             return
         merged = merge(self.rows(upto=last))
         version = f"{last:020d}-base"
         self._fs.write_named("base", version, merged.withColumn(BATCH_COLUMN, F.lit(last).cast("bigint")))
         self._fs.publish("base", version)
+        for batch_id in self._marked():
+            if batch_id <= folded and self._fs._remove(self._marker(batch_id)):
+                self._fs._remove(self.batch_path(batch_id))

@@ -10,6 +10,7 @@ from ordervault.operators.updates import update_order_status
 from ordervault.plans.reports import daily_order_status_counts
 from ordervault.sources.catalog import LandedTables
 from ordervault.streaming import continuous as c
+from ordervault.sources.store import TableStore
 from ordervault.streaming.log import BatchLog, newest, summing
 from tests.compare import normalize
 
@@ -117,3 +118,57 @@ def test_newest_survives_compaction_between_versions(spark, tmp_path):
     log.write(spark.createDataFrame([(2, 8)], "order_id bigint, total int"), 2)
     got = {r["order_id"]: int(r["total"]) for r in log.latest(["order_id"]).collect()}
     assert got == {1: 6, 2: 8}
+
+
+def test_folded_batches_leave_no_markers_or_folders(spark, tmp_path):
+    schema = c.RECALC_SCHEMA
+    log = BatchLog(spark, str(tmp_path / "log"), schema, newest(["order_id"]), compact_every=2)
+    for batch_id in range(9):
+        log.write(spark.createDataFrame([(batch_id % 4, batch_id)], "order_id bigint, total int"), batch_id)
+    assert log.committed() == list(range(9)) and log.last_committed() == 8 and log.is_committed(0)
+    assert len([n for n in os.listdir(tmp_path / "log") if n.startswith("batch-")]) <= 3
+    assert {r["order_id"]: int(r["total"]) for r in log.latest(["order_id"]).collect()} == {0: 8, 1: 5, 2: 6, 3: 7}
+
+
+@pytest.mark.parametrize("publish_every", [c.PUBLISH_EVERY, 1])
+def test_stored_orders_are_current_after_a_restart(spark, odd, tmp_path, monkeypatch, publish_every):
+    monkeypatch.setattr(c, "PUBLISH_EVERY", publish_every)
+    t = LandedTables(spark, odd)
+    orders, changes = t.orders.select(*c.ORDER_COLUMNS), t.status_changes
+    staged, live = str(tmp_path / "staged"), str(tmp_path / "live")
+    write_parts(changes, staged, 3, "seq")
+    os.makedirs(live)
+    root = str(tmp_path / "warehouse")
+    c.StoredOrders(TableStore(spark, root)).create(orders)
+
+    def run():
+        # Each run starts with objects of its own, as another process would.
+        c.status_changes(spark, orders, c.file_stream(spark, live, changes.schema, max_files_per_trigger=1), str(tmp_path / "log"),
+                         str(tmp_path / "checkpoint"), now="2024-07-01 00:00:00", table=c.StoredOrders(TableStore(spark, root)))
+        other = spark.newSession()
+        return normalize(TableStore(other, root).read("orders").collect())
+
+    move_parts(staged, live, ["part000", "part001"])
+    arrived = spark.read.parquet(f"{staged}/part000", f"{staged}/part001")
+    assert run() == normalize(update_order_status(orders, arrived, "2024-07-01 00:00:00").collect())
+    version = TableStore(spark, root).current_version("orders")
+    run()
+    assert TableStore(spark, root).current_version("orders") == version      # nothing new, nothing written
+    move_parts(staged, live, ["part002"])
+    assert run() == normalize(update_order_status(orders, changes, "2024-07-01 00:00:00").collect())
+
+
+def test_a_stop_before_publication_is_caught_up(spark, tmp_path):
+    # Orders and totals are made up for the test.
+    table = c.StoredOrders(TableStore(spark, str(tmp_path / "warehouse")))
+    table.create(spark.createDataFrame([(i, 1, None, "pending", None, None) for i in range(4)],
+                                       "order_id bigint, customer_id bigint, order_date timestamp_ntz, status string, total_amount decimal(12,2), updated_at timestamp_ntz"))
+    log = BatchLog(spark, str(tmp_path / "log"), c.RECALC_SCHEMA, newest(["order_id"]), compact_every=2)
+    publish = lambda: c.publish_changes(table, log, "recalculations", "_batch", c.with_totals)
+    write = lambda batch_id, *rows: log.write(spark.createDataFrame(list(rows), "order_id bigint, total int"), batch_id)
+    write(0, (0, 5), (1, 5))
+    publish()
+    write(1, (1, 6))        # folded into the base, then the job stops
+    write(2, (2, 7))
+    publish()
+    assert {r["order_id"]: r["total_amount"] and int(r["total_amount"]) for r in table.read().collect()} == {0: 5, 1: 6, 2: 7, 3: None}

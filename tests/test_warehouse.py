@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordervault.contracts import CONTRACTS
 from ordervault.operators.updates import OrderNotFoundError
 from ordervault.plans import models, warehouse
-from ordervault.plans.catalog import census, register_namespace
+from ordervault.plans.catalog import census, namespace, table_census_job
 from ordervault.plans.changes import append_rows, process_status_changes
 from ordervault.sources.catalog import PROJECT_TABLES, LandedTables, UnknownSourceError, source_scan
 from ordervault.sources.replication import rerun_replication
@@ -72,15 +72,22 @@ def test_rerun_ignores_partial_output_and_is_idempotent(spark, odd, tmp_path):
     first = {r["table_name"]: r["row_count"] for r in rerun_replication(source, store).collect()}
     second = {r["table_name"]: r["row_count"] for r in rerun_replication(source, store).collect()}
     assert first == second == {n: source(n).count() for n in CONTRACTS}
+    assert store.unpublished_versions("orders") == []
+    with pytest.raises(RuntimeError):       # the stopped run comes back to life
+        store.publish("orders", half)
+    assert store.read("orders").count() == first["orders"]
 
 
-def test_census_lists_tables_in_name_order(spark, odd, tmp_path):
+def test_census_lists_tables_in_name_order_and_leaves_no_database(spark, odd, tmp_path):
     t = LandedTables(spark, odd)
-    register_namespace(spark, "censustest", str(tmp_path / "census"),
-                       {name: t.path(name) for name in PROJECT_TABLES})
-    rows = census(spark, "censustest").collect()
+    before = {d.name for d in spark.catalog.listDatabases()}
+    with namespace(spark, "censustest", str(tmp_path / "census"), {name: t.path(name) for name in PROJECT_TABLES}):
+        rows = census(spark, "censustest").collect()
     assert [r["table_name"] for r in rows] == sorted(PROJECT_TABLES)
     assert rows[0]["row_count"] == t.read(sorted(PROJECT_TABLES)[0]).count()
+    assert table_census_job(spark, odd).collect() == rows
+    assert {d.name for d in spark.catalog.listDatabases()} == before
+    assert t.orders.count() > 0
 
 
 def test_published_version_is_all_or_nothing(spark, tmp_path):
@@ -144,3 +151,14 @@ def test_nightly_refresh_publishes_a_clean_mart_and_keeps_it_when_a_test_fails(s
     failed = [(r.model, r.column_name, r.test) for r in warehouse.nightly_refresh(spark, source, store).collect() if r.status == "fail"]
     assert failed == [("stg_customers", "email", "unique")]
     assert store.read("orders").count() == 3 and store.read("mart_order_summary").count() == 2
+
+
+def test_a_materialized_view_is_read_by_name_until_it_is_replaced(spark):
+    assert [r["id"] for r in models.materialize_view(spark.range(2), "numbers_now").collect()] == [0, 1]
+    models.materialize_view(spark.range(5, 6), "numbers_now")
+    assert [r["id"] for r in spark.sql("SELECT id FROM numbers_now").collect()] == [5]
+
+
+def test_sql_text_reads_sources_and_models(spark, odd):
+    found = models.sql_query(spark, odd, "SELECT (SELECT count(*) FROM src_orders) AS n_source, (SELECT count(*) FROM stg_orders) AS n_model").first()
+    assert found["n_source"] == found["n_model"] == LandedTables(spark, odd).orders.count()
