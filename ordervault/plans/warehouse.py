@@ -6,6 +6,8 @@ the session's shared root (``spark.checkpoint.dir``), one per run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,6 +173,45 @@ def create_table_job(spark: SparkSession, root: str) -> DataFrame:
     return describe_columns(spark, database, list(CONTRACTS))
 
 
+# ---------------------------------------------------------------- history by quarter
+
+def load_by_quarter(store: TableStore, name: str, orders: DataFrame) -> None:
+    """Load orders into a new table quarter by quarter of order_date, each as a version of its own.
+
+    An insert writes the quarter's rows only. The store retires all but its
+    newest versions on the way.
+    """
+    quarter = F.date_trunc("quarter", "order_date").cast("date")
+    store.replace(name, orders.limit(0))
+    starts = [r[0] for r in orders.select(quarter.alias("q")).where("q IS NOT NULL").distinct().orderBy("q").collect()]   # four a year
+    for number, start in enumerate(starts, start=1):
+        after = F.add_months(F.lit(start), 3).cast("timestamp_ntz")
+        rows = orders.where((F.col("order_date") >= F.lit(start).cast("timestamp_ntz")) & (F.col("order_date") < after))
+        store.insert(name, rows, notes={"number": number, "quarter_start": start.isoformat()})
+
+
+def readable_quarters(store: TableStore, name: str) -> DataFrame:
+    """What a reader of each version loaded by :func:`load_by_quarter` gets: rows, rows added last and their stored total."""
+    parts = []
+    for version in store.published_versions(name):
+        notes = store.manifest(name, version).notes
+        if notes:       # the first version, without rows, belongs to no quarter
+            for rows, is_added in ((store.read(name, version), False), (store.added(name, version), True)):
+                parts.append(rows.select(F.lit(notes["number"]).alias("version"), F.lit(notes["quarter_start"]).cast("date").alias("quarter_start"),
+                                         F.lit(is_added).alias("is_added"), "total_amount"))
+    if not parts:
+        return store.spark.createDataFrame([], "version int, quarter_start date, rows_added bigint, row_count bigint, stored_total decimal(38,2)")
+    return reduce(DataFrame.unionByName, parts).groupBy("version", "quarter_start").agg(
+        F.count_if("is_added").alias("rows_added"), F.count_if(~F.col("is_added")).alias("row_count"),
+        F.coalesce(F.sum(F.when(~F.col("is_added"), F.col("total_amount"))), F.lit(0)).cast("decimal(38,2)").alias("stored_total"))
+
+
+def retain_table_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "quarters"), keep=3)
+    load_by_quarter(store, "orders", LandedTables(spark, root).orders)
+    return readable_quarters(store, "orders")
+
+
 # ---------------------------------------------------------------- conform
 
 def conform_to_contract(store: TableStore, tables: dict[str, DataFrame]) -> DataFrame:
@@ -259,3 +300,12 @@ SELECT * FROM (VALUES
   ('order_items', 'unit_price', 5, 'decimal(10,2)', NULL, false, NULL)
 ) AS t(table_name, column_name, position, data_type, max_length, nullable, default_value)
 """
+
+RETAIN_TABLE_VERSIONS_SQL = """
+WITH q AS (SELECT CAST(date_trunc('quarter', order_date) AS DATE) AS quarter_start, count(*) AS rows_added, sum(total_amount) AS added
+           FROM shop_orders GROUP BY 1),
+v AS (SELECT CAST(row_number() OVER w AS INTEGER) AS version, quarter_start, rows_added,
+             CAST(sum(rows_added) OVER w AS BIGINT) AS row_count, CAST(coalesce(sum(added) OVER w, 0) AS DECIMAL(38,2)) AS stored_total
+      FROM q WINDOW w AS (ORDER BY quarter_start))
+SELECT * FROM v QUALIFY row_number() OVER (ORDER BY version DESC) <= 3
+"""
