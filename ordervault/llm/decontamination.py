@@ -10,15 +10,16 @@ confirmed by the exact edit distance in words between the item and the closest
 part of the window and its surroundings, as added or dropped words shift its ends.
 
 Only windows that can be close to an item are embedded: with at most k edits,
-all but 3k of an item's three-word strings must remain. Their hashes are held in a
-table of a few bits for each, which is all that is sent to the tasks; strings that
-collide in it only add windows. Windows and items meet in an ordinary join on their keys.
+all but 3k of an item's three-word strings must remain. And only windows that share
+a key with an item are written; they meet it in an ordinary join on their keys. For
+both tests the strings and keys of up to ITEMS items are sent to the tasks; a larger
+benchmark is searched for in parts, with one pass over the documents for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordervault.llm.staging import documents, staged
-from ordervault.llm.words import gram_hashes, mix, split_words, text_slices, whole_grams
+from ordervault.llm.words import Words, gram_hashes, mix, split_words, text_slices, whole_grams
 
 #: Edits allowed, as a part of an item's words.
 MAX_EDITS = 0.1
 #: Walks per window, hash keys drawn from each, and places in a key.
 WALKS, SAMPLES, PLACES = 8, 6, 5
-#: Bits for each distinct three-word string in the table, and bits of the table at least (2 MB).
-BITS_PER_STRING, LEAST_BITS = 16, 1 << 24
+#: Bits for each value in a table of known ones, and bits of a table at least (2 MB).
+BITS_PER_VALUE, LEAST_BITS = 16, 1 << 24
+#: Items searched for in one pass over the documents: some 25 MB of strings and keys.
+ITEMS = 50_000
+#: Windows embedded at a time.
+CHUNK = 4000
 GRAM = 3
 
 _KEYS = "array<long>"
@@ -115,44 +120,63 @@ def _near_windows(known: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(known[grams:] - known[:-grams] >= max(1, grams - gram * edits_allowed(size)))
 
 
-def _candidates(table: np.ndarray, sizes: list[int]):
-    """Windows of the given sizes that keep enough of some item's three-word strings.
+def _bit_table(values: np.ndarray) -> np.ndarray:
+    """A table in which every value has its bit set, so that most others can be ruled out at once."""
+    bits = max(LEAST_BITS, 1 << (BITS_PER_VALUE * len(values)).bit_length())
+    is_set = np.zeros(bits, bool)
+    is_set[values & np.uint64(bits - 1)] = True
+    return np.packbits(is_set, bitorder="little")
+
+
+def _may_be_in(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    slot = (values & np.uint64(8 * len(table) - 1)).astype(np.int64)
+    return ((table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
+
+
+def _candidates(strings: np.ndarray, item_keys: np.ndarray, sizes: list[int]):
+    """Windows of the given sizes that keep enough known strings and share a key with an item, with those keys.
 
     Each comes with as many words on either side as there may be edits, and may
     reach as far beyond its text's end; places outside the text hold zero.
     """
+    string_table, key_table = _bit_table(strings), _bit_table(item_keys)
+    item_keys = np.sort(item_keys)
     beyond = edits_allowed(max(sizes, default=0))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[int, list[tuple[np.ndarray, ...]]] = {size: [] for size in sizes}
             for row, texts in text_slices(batch.column("text")):
                 words = split_words(texts, lower=True)
                 known = {}
                 for gram in {min(GRAM, s) for s in sizes}:
-                    hashes = gram_hashes(words.hash, gram)
-                    slot = (hashes % np.uint64(8 * len(table))).astype(np.int64)
-                    hit = ((table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool) & whole_grams(words, gram)
-                    known[gram] = np.pad(np.cumsum(hit), (1, 0))
-                    known[gram] = np.pad(known[gram], (0, beyond), mode="edge")
+                    hit = _may_be_in(string_table, gram_hashes(words.hash, gram)) & whole_grams(words, gram)
+                    known[gram] = np.pad(np.cumsum(hit), (1, beyond), mode="edge")
+                    known[gram][0] = 0
                 for size in sizes:
                     start, edits = _near_windows(known[min(GRAM, size)], size), edits_allowed(size)
                     text = np.searchsorted(words.first, start, side="right") - 1
                     whole = start + size <= words.first[text + 1] + edits
                     start, text = start[whole], text[whole]
-                    if len(start):
-                        place = start[:, None] + np.arange(-edits, size + edits)
-                        inside = (place >= words.first[text, None]) & (place < words.first[text + 1, None])
-                        found[size].append((row + text, start - words.first[text], np.where(inside, words.hash[np.where(inside, place, 0)], np.uint64(0))))
-            for size, parts in found.items():
-                of, start, windows = (np.concatenate(p) for p in zip(*parts, strict=True)) if parts else ([], [], [])
-                edits = edits_allowed(size)
-                for at in range(0, len(of), 4000):
-                    some = windows[at : at + 4000]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(of[at : at + 4000])), pa.array(start[at : at + 4000]),
-                         pa.array(np.full(len(some), size, np.int64)), _list_array(some), _list_array(walk_keys(some[:, edits : edits + size]))],
-                        ["doc_id", "start", "size", "words", "keys"])
+                    for at in range(0, len(start), CHUNK):
+                        yield from matching(batch, row, words, size, start[at : at + CHUNK], text[at : at + CHUNK])
+
+    def matching(batch: pa.RecordBatch, row: int, words: Words, size: int, start: np.ndarray, text: np.ndarray) -> Iterator[pa.RecordBatch]:
+        edits = edits_allowed(size)
+        place = start[:, None] + np.arange(-edits, size + edits)
+        inside = (place >= words.first[text, None]) & (place < words.first[text + 1, None])
+        windows = np.where(inside, words.hash[np.where(inside, place, 0)], np.uint64(0))
+        keys = walk_keys(windows[:, edits : edits + size])
+        window, which = np.nonzero(_may_be_in(key_table, keys))
+        shared = keys[window, which]
+        equal = item_keys[np.minimum(np.searchsorted(item_keys, shared), len(item_keys) - 1)] == shared
+        window, shared = window[equal], shared[equal]
+        if len(window):
+            some, first = np.unique(window, return_index=True)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(window)), pa.int32()), pa.array(shared.view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row + text[some])), pa.array(start[some] - words.first[text[some]]),
+                 pa.array(np.full(len(some), size, np.int64)), _list_array(windows[some]), lists],
+                ["doc_id", "start", "size", "words", "keys"])
 
     return find
 
@@ -189,16 +213,17 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     items = staged(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").mapInArrow(
         _items, f"item_id long, size long, words array<long>, keys {_KEYS}, grams array<long>"), "benchmark-items")
-    strings = items.select(F.explode("grams").alias("g"))
-    bits = max(LEAST_BITS, 1 << (BITS_PER_STRING * strings.agg(F.approx_count_distinct("g")).first()[0]).bit_length())
-    strings = strings.select(F.col("g").bitwiseAND(F.lit(bits - 1)).alias("g"))
-    bytes_ = strings.groupBy(F.expr("g >> 6").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(g & 63 as int)))").alias("bits")).toPandas()  # at most bits / 64 rows
-    table = np.zeros(bits // 64, np.int64)
-    table[bytes_["word"].to_numpy(np.int64)] = bytes_["bits"].to_numpy(np.int64)
-    sizes = sorted(r.size for r in items.select("size").distinct().collect())  # lengths, not items
-    windows = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _candidates(table.view(np.uint8), sizes), f"doc_id long, start long, size long, words array<long>, keys {_KEYS}"), "benchmark-windows")
+    parts = -(-items.count() // ITEMS)
+    dealt = items.withColumn("part", F.pmod(F.hash("item_id", "words"), F.lit(max(parts, 1))))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    schema = f"doc_id long, start long, size long, words array<long>, keys {_KEYS}"
+    found = [spark.createDataFrame([], schema)]
+    for part in range(parts):
+        some = dealt.where(F.col("part") == part)
+        values = lambda column: some.select(F.explode(column).alias("v")).distinct().toPandas()["v"].to_numpy(np.int64).view(np.uint64)
+        sizes = sorted(r.size for r in some.select("size").distinct().collect())  # lengths, not items
+        found.append(texts.mapInArrow(_candidates(values("grams"), values("keys"), sizes), schema))
+    windows = staged(reduce(DataFrame.unionByName, found), "benchmark-windows")
 
     keyed = windows.select("doc_id", "start", "size", F.explode("keys").alias("key"))
     item_keys = items.select("item_id", F.explode("keys").alias("key"))
