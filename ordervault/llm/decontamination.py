@@ -190,6 +190,9 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if words[allowed : allowed + len(item)] == item:
                 rows.append((i, start, len(item), 0))
                 continue
+            there = set(words)
+            if sum(word not in there for word in item) > allowed:  # each costs an edit
+                continue
             around = np.array(words)
             inside = np.flatnonzero(around)
             edits, first, size = closest_part(np.array(item), around[inside[0] : inside[-1] + 1])
