@@ -7,13 +7,15 @@ Candidates are confirmed on the full shingle sets, and confirmed links are
 joined to groups.
 
 Scale: documents with equal shingle sets are one class, and only the first of a
-class is compared. In a bucket, the members meet a leader rather than each
-other: first the one that shares most buckets with others, as the original of
-many copies does. Buckets whose members are all in one group are finished, and
-the others go on with further leaders until every pair in them is either in one
-group or compared. Set sizes and a few bits of the signatures travel with the
-members, so that most pairs that can't be similar enough never leave the join.
-No link between different texts is given up.
+class is compared. In a bucket, the members first meet a leader rather than each
+other: the one that shares most buckets with others, as the original of many copies
+does. Buckets whose members are then all in one group are finished. Members of the
+others are described by their differences from the leader, the shingles that they
+lack and those that they add. Two members can only be linked if they share many
+differences, so those that share one of their rarest meet in new buckets (a prefix
+filter, which loses no link), again leader by leader. Set sizes and a few bits of the
+signatures travel with the members, so that most pairs that can't be similar enough
+never leave the join. No link between different texts is given up.
 """
 
 from __future__ import annotations
@@ -42,7 +44,8 @@ MISSED, VALUES = 4e-7, 504
 BIT_WORDS = 4
 #: Leaders of a bucket in the first round, and by how much their number grows.
 LEADERS, GROWTH = 1, 16
-
+#: Why a member is in a bucket of differences, see :func:`_differing`.
+LINKED, NARROW, WIDE = range(3)
 
 
 class Banding(NamedTuple):
@@ -135,18 +138,24 @@ def _alike(plan: Banding):
     return alike
 
 
-def _confirmed(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, np.ndarray] = {}
+def _shingles_of_texts():
+    """Shingle sets of packed texts; pairs come sorted by one side, so few are kept at a time."""
+    known: dict[bytes, np.ndarray] = {}
 
-        def shingles(packed: bytes) -> np.ndarray:
-            if packed not in known:
-                if len(known) > 200:  # pairs come sorted by leader, so few sets are needed at a time
-                    known.clear()
-                text = pa.array([unpack(packed)], pa.large_binary()).view(pa.large_string())
-                known[packed] = shingle_set(split_words(text, lower=True).hash)
-            return known[packed]
+    def shingles(packed: bytes) -> np.ndarray:
+        if packed not in known:
+            if len(known) > 200:
+                known.clear()
+            text = pa.array([unpack(packed)], pa.large_binary()).view(pa.large_string())
+            known[packed] = shingle_set(split_words(text, lower=True).hash)
+        return known[packed]
 
+    return shingles
+
+
+def _confirmed(percent: int):
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = _shingles_of_texts()
         for batch in batches:
             good = []
             for i, (a, b) in enumerate(zip(batch.column("text_a"), batch.column("text_b"), strict=True)):
@@ -159,6 +168,65 @@ def _confirmed(percent: int):
     return confirm
 
 
+def shared_differences(lacks: int, adds: int, size: int, percent: int) -> tuple[int, int | None]:
+    """How many differences from a leader of ``size`` shingles a member shares with any that it can be linked to.
+
+    The first number holds for others that are not linked to the leader, and for
+    all others if the member itself is linked. The second is for an unlinked
+    member and others that are linked; None if the member is linked.
+
+    With x lacking shingles and y added ones, let w = 100x + percent * y. Two
+    members overlap enough only if (100 + percent) times the number of shared
+    differences is at least the sum of both w, less size * (100 - percent); and
+    a member is linked to the leader if its w is at most that last product.
+    """
+    weight = 100 * lacks + percent * adds
+    spare = weight - size * (100 - percent)
+    return weight // (100 + percent) + 1, -(-spare // (100 + percent)) if spare > 0 else None
+
+
+def _differing(percent: int):
+    """Differences of members from their leaders; all but so many as must be shared could be left out of a search."""
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = _shingles_of_texts()
+        for batch in batches:
+            narrow, wide, differences = [], [], []
+            for a, b in zip(batch.column("text_a"), batch.column("text_b"), strict=True):
+                x, y = shingles(a.as_py()), shingles(b.as_py())
+                different = np.setxor1d(x, y, assume_unique=True)
+                adds = (len(different) + len(y) - len(x)) // 2
+                with_unlinked, with_linked = shared_differences(len(different) - adds, adds, len(x), percent)
+                narrow.append(1 - with_unlinked)
+                wide.append(None if with_linked is None else 1 - with_linked)
+                differences.append(different.view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(narrow, pa.int64()), pa.array(wide, pa.int64()),
+                                              pa.array(differences, pa.list_(pa.int64()))], ["leader", "first_id", "narrow", "wide", "differences"])
+
+    return differ
+
+
+def _buckets_of_differences(near: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Buckets of members that share one of their rarest differences from a ``leader``.
+
+    Differences are searched from the rarest on. Those that no other member has
+    come first and need no bucket. A member meets others in the buckets of its
+    NARROW differences; the further, WIDE ones are for LINKED members only.
+    """
+    described = staged(_with_texts(near.select(F.col("leader").alias("a"), F.col("first_id").alias("b")), texts).mapInArrow(
+        _differing(percent), "leader long, first_id long, narrow long, wide long, differences array<long>"), "near-duplicate-differences")
+    single = described.select("leader", "first_id", F.explode("differences").alias("difference"))
+    common = single.groupBy("leader", "difference").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ranked = single.join(common, ["leader", "difference"]).groupBy("leader", "first_id").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "difference"))).alias("common"))  # no more than a text has shingles
+    placed = ranked.join(described.select("leader", "first_id", "narrow", "wide", F.size("differences").alias("n")), ["leader", "first_id"])
+    place = F.col("place") + F.col("n") - F.size("common")
+    spread = placed.select("*", F.posexplode("common").alias("place", "difference")).select(
+        F.xxhash64("leader", "difference.difference").alias("bucket"), "first_id",
+        F.when(place < F.col("n") + F.col("narrow"), F.when(F.col("wide").isNull(), LINKED).otherwise(NARROW))
+        .when(place < F.col("n") + F.col("wide"), WIDE).alias("role"))
+    return spread.where("role IS NOT NULL")
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
@@ -178,7 +246,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
 
     buckets = classes.select("first_id", F.explode("bands").alias("bucket")).distinct()
     shared = buckets.groupBy("bucket").agg(F.min("first_id").alias("lo"), F.max("first_id").alias("hi"), F.count("*").alias("size")).where("lo < hi")
-    members = staged(buckets.join(shared.select("bucket", "size"), "bucket"), "near-duplicate-buckets")
+    members = staged(buckets.join(shared.select("bucket", "size"), "bucket").withColumn("role", F.lit(NARROW)), "near-duplicate-buckets")
     reach = members.groupBy("first_id").agg(F.sum("size").alias("reach"))
     traits = staged(classes.join(reach, "first_id").select("first_id", "reach", "n_shingles", "bits"), "near-duplicate-traits")
     texts = staged(
@@ -193,24 +261,31 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
              .select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
     links = staged(links, "near-duplicate-links")
     groups = connected_components(links, "a", "b")
-    slots = LEADERS
+    slots, first_leaders, in_signature_buckets = LEADERS, None, True
     while True:
         grouped = members.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-            "bucket", "first_id", F.coalesce("component", "first_id").alias("component"))
+            "bucket", "first_id", "role", F.coalesce("component", "first_id").alias("component"))
         mixed = grouped.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
         members = staged(grouped.join(mixed.where("lo < hi").select("bucket"), "bucket"), "near-duplicate-open")
         if members.isEmpty():
             break
+        if first_leaders is not None:
+            near = members.join(first_leaders, "bucket").select("leader", "first_id").distinct()
+            members, first_leaders, slots = staged(_buckets_of_differences(near, texts, percent), "near-duplicate-buckets"), None, LEADERS
+            continue
         described = members.join(traits, "first_id")
         leaders = described.groupBy("bucket", F.pmod(F.xxhash64("first_id", F.lit(slots)), F.lit(slots)).alias("slot")).agg(
-            F.min(F.struct((-F.col("reach")).alias("order"), "first_id", "component", "n_shingles", "bits")).alias("leader"))
+            F.min(F.struct((-F.col("reach")).alias("order"), "first_id", "component", "n_shingles", "bits", "role")).alias("leader"))
         pairs = (described.join(leaders, (described.bucket == leaders.bucket) & _may_link(percent))
                  .select(F.greatest("first_id", "leader.first_id").alias("a"), F.least("first_id", "leader.first_id").alias("b")).distinct())
         found = staged(_confirm_pairs(pairs, texts, percent), "near-duplicate-links")
         if not found.isEmpty():
             links = links.unionByName(found)
             groups = connected_components(links, "a", "b")
-        members = members.join(leaders.select("bucket", F.col("leader.first_id").alias("first_id")), ["bucket", "first_id"], "left_anti").select("bucket", "first_id")
+        met = leaders.select("bucket", F.col("leader.first_id").alias("leader"))
+        members = members.join(met.withColumnRenamed("leader", "first_id"), ["bucket", "first_id"], "left_anti").select("bucket", "first_id", "role")
+        if in_signature_buckets:
+            first_leaders, in_signature_buckets = staged(met, "near-duplicate-leaders"), False
         slots *= GROWTH
 
     groups = classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
@@ -221,11 +296,13 @@ def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
 
 
 def _may_link(percent: int) -> Column:
-    """Whether a member and a leader are in different groups, of like size, and agree in enough signature bits."""
+    """Whether a member and a leader are in different groups, of like size, agree in enough signature bits and must meet in this bucket."""
+    roles = F.col("role"), F.col("leader.role")
+    due = ((roles[0] == LINKED) != (roles[1] == LINKED)) | ((roles[0] == NARROW) & (roles[1] == NARROW))
     sizes = F.col("n_shingles"), F.col("leader.n_shingles")
     differing = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("leader.bits")[i])) for i in range(BIT_WORDS))
     return ((F.col("component") != F.col("leader.component")) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-            & (differing <= banding(percent).differing))
+            & (differing <= banding(percent).differing) & due)
 
 
 def _confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -233,9 +310,13 @@ def _confirm_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFram
     pairs = (pairs.join(texts.select(F.col("first_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
              .join(texts.select(F.col("first_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
              .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_alike(banding(percent)), "a long, b long").distinct())
+    return _with_texts(pairs, texts).mapInArrow(_confirmed(percent), "a long, b long")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return (pairs.join(texts.select(F.col("first_id").alias("a"), F.col("packed").alias("text_a")), "a")
             .join(texts.select(F.col("first_id").alias("b"), F.col("packed").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(percent), "a long, b long"))
+            .select("a", "b", "text_a", "text_b"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
