@@ -25,10 +25,11 @@ from ordervault.llm.words import WITH_SPACES, hash_spans, mix, split_words, text
 
 #: Shortest repeat that counts as covering words.
 REPEAT_WORDS = 5
-#: Largest part of a kept document's words that repeats may cover.
-MAX_COVERED = 0.5
+#: Largest part of a kept document's words that repeats may cover. Prose stays far below: of texts that are long
+#: enough and have few repeated three-word windows, one in a hundred has a tenth or more, one in a thousand over 0.3.
+MAX_COVERED = 0.3
 #: Longest repeat of a kept document, as a part of its words, from this many words.
-MAX_REPEAT, LONG_REPEAT_WORDS = 0.3, 50
+MAX_REPEAT, LONG_REPEAT_WORDS = 0.1, 20
 #: Documents with fewer words are rejected.
 MIN_WORDS = 50
 
