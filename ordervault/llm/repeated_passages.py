@@ -133,8 +133,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     windows = staged(packed.join(parts.drop("doc_id"), "row").dropDuplicates(["row"]).mapInArrow(
         _window_rows, "anchor long, around long, offset int, window long, first_id long"), "repeats-windows")
     earliest = windows.groupBy("window").agg(F.min("first_id").alias("first_id"))
-    by_part = windows.select("anchor", "around", "offset", "window").join(earliest, "window").groupBy("anchor", "around").agg(
-        F.collect_list(F.struct("offset", "first_id")).alias("earliest"))
+    by_part = staged(windows.select("anchor", "around", "offset", "window").join(earliest, "window").groupBy("anchor", "around").agg(
+        F.collect_list(F.struct("offset", "first_id")).alias("earliest")), "repeats-parts")  # written first, like the anchors
 
     bits = F.aggregate("earliest", F.lit(0).cast("long"), lambda mask, w: F.when(
         w["first_id"] < F.col("doc_id"), mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), w["offset"]))).otherwise(mask))
