@@ -10,6 +10,17 @@ import pyarrow as pa
 MOST_ROWS, MOST_CHARACTERS = 10_000, 1_000_000
 
 
+#: Rows whose texts are turned into Python strings together.
+FEW_ROWS = 500
+
+
+def few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, for work on Python strings, which take several times a text's size."""
+    for batch in batches:
+        for at in range(0, len(batch), FEW_ROWS):
+            yield batch.slice(at, FEW_ROWS)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)

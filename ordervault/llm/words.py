@@ -16,7 +16,7 @@ import pyarrow as pa
 
 #: Texts are worked on in slices of about this many bytes, so that the arrays
 #: beside them stay small; one longer text is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 #: Bytes hashed at a time within a slice.
 HASH_BYTES = 1_000_000
 
