@@ -37,8 +37,8 @@ WALKS, SAMPLES, PLACES = 8, 6, 5
 BITS_PER_VALUE, LEAST_BITS = 16, 1 << 24
 #: Items searched for in one pass over the documents: some 25 MB of strings and keys.
 ITEMS = 50_000
-#: Windows embedded at a time.
-CHUNK = 4000
+#: Windows embedded at a time, and bytes of text that they are gathered from: few windows at a time take longer.
+CHUNK, SLICE_BYTES = 4000, 2_000_000
 GRAM = 3
 
 _KEYS = "array<long>"
@@ -145,7 +145,7 @@ def _candidates(strings: np.ndarray, item_keys: np.ndarray, sizes: list[int]):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in text_slices(batch.column("text")):
+            for row, texts in text_slices(batch.column("text"), SLICE_BYTES):
                 words = split_words(texts, lower=True)
                 known = {}
                 for gram in {min(GRAM, s) for s in sizes}:
