@@ -1,21 +1,24 @@
-"""A word-bigram language model in Elias-Fano tries, and the scores it gives texts.
-
-The commonest words are classes of their own and all others form one class, in
-which words go by their own counts. A bigram's probability mixes its count with
-its second word's frequency (a Dirichlet prior).
-
-Scale: the model is never in one place. Word pairs and rare words are dealt to
-shards by their hashes, in compressed blocks; a shard counts those of the
-training texts, builds its trie and scores every text's pairs against it, so
-each occurrence crosses the network once. A text adds a pair once to a block
-however often it repeats it, so a very common pair does not fill a shard. Only
-the table of common words, of fixed size, is sent to all tasks.
+"""A word-trigram language model in Elias-Fano tries, and the scores it gives texts.
+
+Every word takes part in every n-gram, through one of about a million classes that
+its hash picks; a word then goes by its own count within its class, so that words
+commoner than a millionth have a class nearly to themselves. A class's probability
+after two words mixes the count of the three with its probability after one, and
+that one with its frequency (Dirichlet priors).
+
+Scale: the model is never in one place. Each word's occurrence with the two before
+it goes once to a shard, picked by its last two words. The shard counts those of the
+training texts, builds its trie and scores all texts by it. Words and n-grams that
+are more than a small share of the corpus are counted first and scored where the
+text is, from tables whose size that share bounds; so no shard gets more than that
+share of one n-gram. A shard sends back sums only for texts that it knows words of.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from tempfile import TemporaryFile
 from typing import NamedTuple
 
 import numpy as np
@@ -27,80 +30,144 @@ from pyspark.sql import functions as F
 from ordervault.llm.staging import documents, staged
 from ordervault.llm.words import mix, split_words, text_slices
 
-#: Words that are classes of their own.
+#: Words that are counted and scored where the text is.
 COMMON_WORDS = 1 << 16
-#: Weight of a word's frequency against its counts after one context.
-PRIOR = 2000.0
+#: So are n-grams that make up at least one in so many of the corpus.
+FREQUENT = 1 << 15
+#: Weights of the shorter context's probability against the counts after one word and after two.
+PRIOR_AFTER_ONE, PRIOR_AFTER_TWO = 2000.0, 5.0
 #: Tokens that one shard holds.
-SHARD_TOKENS = 4_000_000
-#: Text bytes of one block of pairs.
+SHARD_TOKENS = 3_000_000
+#: Text bytes of one block of n-grams.
 BLOCK_BYTES = 8_000_000
 
+_BITS = 20
+_CLASSES = 1 << _BITS
+_END_CLASS, _START = _CLASSES - 2, _CLASSES - 1
 _END = np.uint64(0x5EED)
-_RARE, _START = COMMON_WORDS, COMMON_WORDS + 1
-_RARE_KEY = np.uint64(1) << np.uint64(63)
+_WORD_KEY = np.uint64(1) << np.uint64(63)
+#: Stored logarithms are whole multiples of 1 / _STEPS.
+_STEPS = 1024
 
 
 class EliasFano(NamedTuple):
-    """A monotone sequence in about 2 + log2(range / length) bits a value."""
+    """A monotone sequence in about 2 + log2(range / length) bits a value, read a stretch at a time."""
 
     length: int
     low_bits: int
     low: np.ndarray  #: packed low bits of each value
     high: np.ndarray  #: unary gaps of the high bits, packed
+    marks: np.ndarray  #: place in ``high`` of every 4096th value
 
     @classmethod
     def build(cls, values: np.ndarray) -> EliasFano:
         n = len(values)
         low_bits = max(0, int(values[-1] // n).bit_length() - 1) if n else 0
         places = np.arange(low_bits)
-        low = np.packbits((values[:, None].astype(np.int64) >> places & 1).astype(np.uint8).reshape(-1))
-        marks = np.zeros(int(values[-1] >> low_bits) + n if n else 0, np.uint8)
-        if n:
-            marks = np.append(marks, np.uint8(0))
-            marks[(values.astype(np.int64) >> low_bits) + np.arange(n)] = 1
-        return cls(n, low_bits, low, np.packbits(marks))
+        low = [np.packbits((values[at : at + 65536, None] >> places & 1).astype(np.uint8)) for at in range(0, n, 65536)]
+        ones = (values >> low_bits) + np.arange(n)
+        high = np.zeros(ones[-1] + 1 if n else 0, np.uint8)
+        high[ones] = 1
+        return cls(n, low_bits, np.concatenate([np.zeros(0, np.uint8), *low]), np.packbits(high), ones[::4096])
+
+    def values(self, first: int = 0, stop: int | None = None) -> np.ndarray:
+        """The values numbered ``first`` to ``stop``; no others are unpacked but for up to 4095 on each side."""
+        stop = self.length if stop is None else stop
+        if first >= stop:
+            return np.zeros(0, np.int64)
+        mark, after = first >> 12, (stop + 4095) >> 12
+        begin, end = int(self.marks[mark]), int(self.marks[after]) if after < len(self.marks) else 8 * len(self.high)
+        ones = np.flatnonzero(np.unpackbits(self.high[begin >> 3 : (end >> 3) + 1])[begin & 7 :]) + begin
+        high = ones[first - (mark << 12) : stop - (mark << 12)] - np.arange(first, stop)
+        bit = first * self.low_bits
+        bits = np.unpackbits(self.low[bit >> 3 : (stop * self.low_bits + 7) >> 3])[bit & 7 :][: (stop - first) * self.low_bits]
+        low = np.zeros(stop - first, np.int64)
+        for place, column in enumerate(bits.reshape(stop - first, self.low_bits).T):
+            low |= column.astype(np.int64) << place
+        return (high << self.low_bits) + low
+
+
+def _mapped(array: np.ndarray) -> np.ndarray:
+    """The same array in an unnamed file that ends with it, read page by page."""
+    if not array.size:
+        return array
+    with TemporaryFile() as file:
+        file.write(np.ascontiguousarray(array).data)
+        file.flush()
+        return np.memmap(file, array.dtype, "r", shape=array.shape)
+
+
+class Level(NamedTuple):
+    """Successors of each context, and what is stored with them."""
+
+    pointers: EliasFano  #: where each context's successors begin
+    successors: EliasFano  #: classes, raised by their context's number times all classes to be monotone
+    codes: np.ndarray  #: quantised logarithms of each successor
 
-    def values(self) -> np.ndarray:
-        low = np.unpackbits(self.low, count=self.length * self.low_bits).reshape(self.length, self.low_bits).astype(np.int64)
-        high = np.flatnonzero(np.unpackbits(self.high)) - np.arange(self.length)
-        return (high << self.low_bits) + low @ (1 << np.arange(self.low_bits))
+    @classmethod
+    def build(cls, contexts: int, successors: np.ndarray, *logs: np.ndarray) -> Level:
+        pointers = EliasFano.build(np.searchsorted(successors, np.arange(contexts + 1) << _BITS))
+        levels = [sequence._replace(low=_mapped(sequence.low), high=_mapped(sequence.high)) for sequence in (pointers, EliasFano.build(successors))]
+        return cls(*levels, _mapped(np.round(np.stack(logs, 1) * _STEPS).astype(np.int16)))
+
+    def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Number of each word among the successors of its context, -1 if it is none; contexts ascend."""
+        if not len(context):
+            return context
+        first = int(self.pointers.values(int(context[0]), int(context[0]) + 1)[0])
+        stop = int(self.pointers.values(int(context[-1]) + 1, int(context[-1]) + 2)[0])
+        near, target = self.successors.values(first, stop), context << _BITS | word
+        at = np.searchsorted(near, target)
+        known = at < len(near)
+        known[known] = near[at[known]] == target[known]
+        return np.where(known, at + first, -1)
+
+
+class Model(NamedTuple):
+    """What every task knows: common words, the classes, and frequent n-grams. Its size does not depend on the corpus."""
+
+    words: np.ndarray  #: hashes of common words, ascending
+    counts: np.ndarray
+    tokens: int
+    distinct: int
+    class_count: np.ndarray  #: tokens of each class
+    class_words: np.ndarray  #: distinct words of each class
+    grams: np.ndarray  #: keys of frequent pairs and triples, ascending
+    gram_counts: np.ndarray
 
+    def total(self) -> float:
+        """Smoothed count of all tokens."""
+        return self.tokens + 0.1 * (self.distinct + 1)
 
-class Trie(NamedTuple):
-    """Contexts, pointers to their successors, and the successors' quantised probabilities."""
+    def base(self, count: np.ndarray) -> np.ndarray:
+        return (count + 0.1) / self.total()
 
-    contexts: EliasFano
-    pointers: EliasFano
-    successors: EliasFano  #: word numbers, raised by each context's place times their range to be monotone
-    codes: np.ndarray  #: 16-bit codes of log10 probability before smoothing
+    def unknown(self) -> float:
+        """Count that unknown words have in each class: in all, as many are expected as there are known ones."""
+        return 0.1 * max(1, self.distinct) / _CLASSES
 
-    @classmethod
-    def build(cls, pairs: np.ndarray, chance: np.ndarray) -> Trie:
-        """``pairs``: sorted context << 32 | word."""
-        context, word = pairs >> 32, pairs & 0xFFFFFFFF
-        found, start = np.unique(context, return_index=True)
-        place = np.repeat(np.arange(len(found)), np.diff(np.append(start, len(pairs))))
-        codes = np.clip(np.round(-np.log10(chance) * 4096), 0, 65535).astype(np.uint16)
-        return cls(EliasFano.build(found), EliasFano.build(np.append(start, len(pairs))), EliasFano.build(place * (_START + 1) + word), codes)
-
-    def chance(self, pairs: np.ndarray) -> np.ndarray:
-        """Unsmoothed probability of each pair, 0 if it is unknown: a search among the successors of its context."""
-        out = np.zeros(len(pairs))
-        if not len(self.codes):
-            return out
-        contexts, pointers, successors = self.contexts.values(), self.pointers.values(), self.successors.values()
-        place = np.minimum(np.searchsorted(contexts, pairs >> 32), len(contexts) - 1)
-        target = place * (_START + 1) + (pairs & 0xFFFFFFFF)
-        low, high = pointers[place], pointers[place + 1]
-        while (low < high).any():
-            middle = (low + high) >> 1
-            below = (successors[np.minimum(middle, len(successors) - 1)] < target) & (low < high)
-            low, high = np.where(below, middle + 1, low), np.where(below | (low >= high), high, middle)
-        at = np.minimum(low, len(successors) - 1)
-        known = (contexts[place] == pairs >> 32) & (successors[at] == target)
-        out[known] = 10 ** (self.codes[at[known]] / -4096)
-        return out
+    def mass(self, word: np.ndarray) -> np.ndarray:
+        """Smoothed count of classes."""
+        return self.class_count[word] + 0.1 * self.class_words[word] + self.unknown()
+
+    def frequent(self, keys: np.ndarray) -> np.ndarray:
+        """Counts of frequent n-grams, -1 for others."""
+        if not len(self.grams):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.grams, keys), len(self.grams) - 1)
+        return np.where(self.grams[at] == keys, self.gram_counts[at], -1)
+
+    def after_one(self, pairs: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Probability of a pair's second class after its first."""
+        before, word = pairs >> _BITS, pairs & _START
+        chance = self.mass(word) / (self.tokens + 0.1 * self.distinct + 0.1 * max(1, self.distinct))
+        times = self.class_count[np.where(before == _START, _END_CLASS, before)]  # texts start as often as they end
+        return (count + PRIOR_AFTER_ONE * chance) / (times + PRIOR_AFTER_ONE)
+
+
+def _pair_key(pairs: np.ndarray) -> np.ndarray:
+    """Keys of pairs among those of triples."""
+    return pairs | 1 << 61
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -119,133 +186,249 @@ def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[list, np.ndarray, np.ndarra
         yield batch.column("doc_id").slice(row, len(texts)).to_pylist(), np.concatenate(hashes), np.concatenate(owners)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for ids, hashes, owner in _tokens(batch):
-            learn = ~np.array([held_out(i) for i in ids])
-            words, counts = np.unique(hashes[learn[owner]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+def _classes(hashes: np.ndarray) -> np.ndarray:
+    return np.where(hashes == _END, _END_CLASS, (hashes >> np.uint64(64 - _BITS)).astype(np.int64) % _END_CLASS)
 
 
-class Vocabulary(NamedTuple):
-    """Common words in hash order with their counts, and the totals of all words."""
+def _triples(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Each token with the two before it: the one before, the token, the one two before, in that order of bits."""
+    word = _classes(hashes)
+    before, second = np.full(len(word), _START), np.full(len(word), _START)
+    before[1:] = np.where(owner[1:] == owner[:-1], word[:-1], _START)
+    second[2:] = np.where(owner[2:] == owner[:-2], word[:-2], _START)
+    return before << 2 * _BITS | word << _BITS | second
 
-    words: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    distinct: int
 
-    def base(self, count: np.ndarray) -> np.ndarray:
-        return (count + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
+def _training(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and triples of each block's training texts."""
+    for ids, hashes, owner in _tokens(batch):
+        learn = ~np.array([held_out(i) for i in ids])[owner]
+        yield hashes[learn], _triples(hashes, owner)[learn]
+
+
+def _count(frequent: int):
+    """Counts of words, and of the n-grams that are frequent in a block.
+
+    Of an n-gram that makes up a share of the corpus, blocks where it makes up less than half of that share hold less than half.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hashes, triples in _training(batch):
+                for is_word, keys in ((True, hashes.view(np.int64)), (False, triples), (False, _pair_key(triples >> _BITS))):
+                    known, counts = np.unique(keys, return_counts=True)
+                    often = is_word | (counts * 2 * frequent >= len(keys))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(often.sum(), is_word)), pa.array(known[often]), pa.array(counts[often])], ["is_word", "key", "n"])
+
+    return count
+
+
+def _count_grams(grams: np.ndarray):
+    """Exact counts of given n-grams in the training texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(grams), np.int64)
+        for batch in batches:
+            for _, triples in _training(batch):
+                triples.sort()
+                for keys in (triples, _pair_key(triples >> _BITS)):
+                    total += np.searchsorted(keys, grams, side="right") - np.searchsorted(keys, grams)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(grams[found]), pa.array(total[found])], ["key", "n"])
 
-    def rare_total(self) -> float:
-        """Counts of all words that are not common ones, as smoothed."""
-        return self.tokens - self.counts.sum() + 0.1 * (self.distinct - len(self.words) + 1)
+    return count
 
-    def classes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Frequency of each class, and how often it is a context."""
-        chance = np.zeros(_START + 1)
-        chance[: len(self.words)] = self.base(self.counts)
-        chance[_RARE] = self.rare_total() / (self.tokens + 0.1 * (self.distinct + 1))
-        context = np.zeros(_START + 1)
-        context[: len(self.words)] = self.counts
-        context[_RARE] = self.tokens - self.counts.sum()
-        return chance, context
 
+def _distinct(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value begins, and the number of every entry's value."""
+    fresh = np.ones(len(ascending), bool)
+    fresh[1:] = ascending[1:] != ascending[:-1]
+    return np.flatnonzero(fresh), np.cumsum(fresh) - 1
 
-def _deal(vocabulary: Vocabulary, shards: int):
-    """Blocks of word pairs and rare words for each shard, and one row with what is known of a block's texts."""
+
+def _pack(array: np.ndarray) -> bytes:
+    """Compress numbers, their highest bytes together."""
+    return pa.compress(np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.tobytes(), "zstd", asbytes=True) if len(array) else b""
+
+
+def _unpack(packed: bytes, n: int, dtype: str) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    raw = pa.decompress(packed, n * width, "zstd", asbytes=True) if n else b""
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, n).T).view(dtype).reshape(-1)
+
+
+_DEALT = "shard long, block long, n long, keys binary, owners binary, times binary, learn binary, ids binary, missing binary, known binary"
+
+
+def _deal(model: Model, shards: int):
+    """Each block's n-grams and rare words by shard, and with one of them what is known of its texts already."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
+        after_start = np.log10(model.class_count[_END_CLASS] + PRIOR_AFTER_TWO)
+        log_base, log_mass = np.append(np.log10(model.base(model.counts)), 0), np.log10(model.mass(np.arange(_CLASSES)))
         for batch in batches:
             for ids, hashes, owner in _tokens(batch):
                 n = len(ids)
-                at = np.minimum(np.searchsorted(vocabulary.words, hashes), max(0, len(vocabulary.words) - 1))
-                common = vocabulary.words[at] == hashes if len(vocabulary.words) else np.zeros(len(hashes), bool)
-                word = np.where(common, at, _RARE).astype(np.uint64)
-                before = np.concatenate([[_START], word[:-1]]).astype(np.uint64)
-                before[np.concatenate([[True], owner[1:] != owner[:-1]])] = _START
-                keys = np.concatenate([before << np.uint64(32) | word, hashes[~common] | _RARE_KEY])
+                at = np.minimum(np.searchsorted(model.words, hashes), max(0, len(model.words) - 1))
+                common = model.words[at] == hashes if len(model.words) else np.zeros(len(hashes), bool)
+                base = np.where(common, log_base[at], 0)
+                triples = _triples(hashes, owner)
+                own = -np.bincount(owner, log_mass[triples >> _BITS & _START], n) - after_start
+                keys = np.concatenate([triples.view(np.uint64), hashes[~common] | _WORD_KEY])
                 owners = np.concatenate([owner, owner[~common]])
-                order = np.lexsort((owners, keys))
+                order = np.argsort(keys, kind="stable")  # texts stay in order within a key
                 keys, owners = keys[order], owners[order]
                 first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])]))
                 times = np.diff(np.append(first, len(keys)))
                 keys, owners = keys[first], owners[first]
-                shard = (mix(keys) % np.uint64(shards)).astype(np.int64)
-                counts = np.stack([np.bincount(owner, minlength=n), np.bincount(owner, common, n),
-                                   np.bincount(owner, np.where(common, np.log10(vocabulary.base(vocabulary.counts[at] if len(vocabulary.counts) else at)), 0), n)])
-                rows = [(-1, block, np.array([i or 0 for i in ids], np.int64).tobytes(), np.array([i is None for i in ids]).tobytes(), counts.tobytes())]
-                learn = np.array([not held_out(i) for i in ids])
+
+                grams = int(np.searchsorted(keys, _WORD_KEY))
+                triples = keys[:grams].view(np.int64)
+                count, pair_count = model.frequent(triples), model.frequent(_pair_key(triples >> _BITS))
+                here = count >= 0  # its pair is frequent too
+                own += np.bincount(owners[:grams][here], times[:grams][here] * _log_score(model, triples[here], count[here], pair_count[here]), n)
+                shard = np.concatenate([mix(np.where(pair_count >= 0, triples, triples >> _BITS).view(np.uint64)), mix(keys[grams:])]) % np.uint64(shards)
+                shard[:grams][here] = shards
+                order = np.argsort(shard.astype(np.uint32), kind="stable")
+                bounds = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+                learn = np.array([not held_out(i) for i in ids]).tobytes()
+                known = np.stack([np.bincount(owner, minlength=n), np.bincount(owner, common, n), np.bincount(owner, base, n), own])
+                about = np.array([i or 0 for i in ids], np.int64).tobytes(), np.array([i is None for i in ids]).tobytes(), known.tobytes()
+                home = (block >> 32) % shards
+                rows = []
                 for k in range(shards):
-                    mine = np.flatnonzero(shard == k)
-                    pack = lambda a: pa.compress(np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T.tobytes(), "zstd", asbytes=True)
-                    mine_keys = np.diff(keys[mine], prepend=np.uint64(0))  # ascending, so differences are small
-                    rows.append((k, block, pack(mine_keys), pack(owners[mine].astype(np.uint32)), pack(times[mine].astype(np.uint32)) + learn.tobytes() + len(mine).to_bytes(8, "little") + n.to_bytes(8, "little")))
+                    mine = order[bounds[k] : bounds[k + 1]]
+                    if len(mine) or k == home:
+                        rows.append((k, block, len(mine), _pack(np.diff(keys[mine], prepend=np.uint64(0))), _pack(owners[mine].astype(np.uint32)),
+                                     _pack(times[mine].astype(np.uint32)), learn, *(about if k == home else (None, None, None))))
                 block += 1
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
-                                                 ["shard", "block", "a", "b", "c"])
+                types = [pa.int64()] * 3 + [pa.binary()] * 7
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                                 [field.split()[0] for field in _DEALT.split(", ")])
 
     return deal
 
 
-def _unpack(packed: bytes, n: int, dtype: str) -> np.ndarray:
-    width = np.dtype(dtype).itemsize
-    raw = pa.decompress(packed, n * width, "zstd", asbytes=True) if n else b""
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, n).T).view(dtype).reshape(-1)
+def _log_score(model: Model, triples: np.ndarray, count: np.ndarray, pair_count: np.ndarray) -> np.ndarray:
+    """What an occurrence adds to its text's score: its own numerator, and the denominator of the token after it."""
+    chance = model.after_one(triples >> _BITS, pair_count)
+    return np.log10(count + PRIOR_AFTER_TWO * chance) - _followed(triples) * np.log10(pair_count + PRIOR_AFTER_TWO)
+
+
+def _followed(triples: np.ndarray) -> np.ndarray:
+    return (triples >> _BITS & _START) != _END_CLASS
 
 
-def _score(vocabulary: Vocabulary):
-    """Count a shard's pairs and rare words in the training texts and score all texts by them."""
-    class_chance, context = vocabulary.classes()
+class Trie(NamedTuple):
+    """Pairs of classes by their first one, and the classes seen before each pair."""
+
+    pairs: Level  #: with the numerator of a triple that is not known, and the denominator after the pair
+    triples: Level  #: with the numerator
+
+    @classmethod
+    def build(cls, model: Model, triples: np.ndarray, count: np.ndarray) -> Trie:
+        """``triples`` ascend; ``count`` may be 0 where only the pair was seen."""
+        first, place = _distinct(triples >> _BITS)
+        pairs = triples[first] >> _BITS
+        frequent = model.frequent(_pair_key(pairs))
+        pair_count = np.where(frequent >= 0, frequent, np.add.reduceat(count, first) if len(first) else 0)
+        seen = pair_count > 0
+        chance = model.after_one(pairs, pair_count)
+        number = np.cumsum(seen) - 1
+        known = count > 0
+        return cls(Level.build(_CLASSES, pairs[seen], np.log10(PRIOR_AFTER_TWO * chance[seen]), np.log10(pair_count[seen] + PRIOR_AFTER_TWO)),
+                   Level.build(int(seen.sum()), number[place[known]] << _BITS | triples[known] & _START, np.log10(count[known] + PRIOR_AFTER_TWO * chance[place[known]])))
+
+    def log_score(self, model: Model, triples: np.ndarray) -> np.ndarray:
+        """As :func:`_log_score`, for ascending triples, from the levels."""
+        out = np.empty(len(triples))
+        for at in range(0, len(triples), 65536):
+            some = triples[at : at + 65536]
+            pairs = some >> _BITS
+            number = self.pairs.find(pairs >> _BITS, pairs & _START)
+            numerator = np.log10(PRIOR_AFTER_TWO * model.after_one(pairs, np.zeros(len(pairs))))
+            denominator = np.full(len(some), np.log10(PRIOR_AFTER_TWO))
+            seen = np.flatnonzero(number >= 0)
+            numerator[seen], denominator[seen] = self.pairs.codes[number[seen]].T / _STEPS
+            last = self.triples.find(number[seen], some[seen] & _START)
+            numerator[seen[last >= 0]] = self.triples.codes[last[last >= 0], 0] / _STEPS
+            out[at : at + 65536] = numerator - _followed(some) * denominator
+        return out
+
 
+def _score(model: Model):
+    """Count a shard's n-grams and rare words in the training texts and score all texts by them."""
     def score(table: pa.Table) -> pa.Table:
         blocks = []
-        for block, a, b, c in zip(*(table.column(x).to_pylist() for x in ("block", "a", "b", "c")), strict=True):
-            texts, n = int.from_bytes(c[-8:], "little"), int.from_bytes(c[-16:-8], "little")
-            learn = np.frombuffer(c[-16 - texts : -16], bool)
-            owner = _unpack(b, n, "<u4")
-            blocks.append((block, texts, np.cumsum(_unpack(a, n, "<u8"), dtype=np.uint64), owner, _unpack(c[: -16 - texts], n, "<u4"), learn[owner]))
-        keys, times, learn = (np.concatenate([b[i] for b in blocks]) for i in (2, 4, 5))
-        known, group = np.unique(keys, return_inverse=True)
-        count = np.bincount(group, times * learn, len(known))
-        pairs = known < _RARE_KEY
-        seen = pairs & (count > 0)
-        before = (known >> np.uint64(32)).astype(np.int64)
-        starts = max(1.0, vocabulary.counts[vocabulary.words == _END].sum())
-        total = np.where(before == _START, starts, context[np.minimum(before, _START)]) + PRIOR
-        trie = Trie.build(known[seen].astype(np.int64), count[seen] / total[seen])
-        after = class_chance[(known[pairs] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
-        log_base, log_score = np.zeros(len(known)), np.zeros(len(known))
-        log_score[pairs] = np.log10(trie.chance(known[pairs].astype(np.int64)) + PRIOR * after / total[pairs])
-        log_base[~pairs] = np.log10(vocabulary.base(count[~pairs]))
-        log_score[~pairs] = np.log10((count[~pairs] + 0.1) / vocabulary.rare_total())
-        rows, at = [], 0
-        for block, texts, own, owner, times, _ in blocks:
-            g = group[at : at + len(own)]
-            at += len(own)
-            sums = [np.bincount(owner, times * x[g], texts) for x in (~pairs & (count > 0), log_base, log_score)]
-            rows.append((block, np.stack(sums).tobytes()))
-        return pa.table({"block": pa.array([r[0] for r in rows], pa.int64()), "sums": pa.array([r[1] for r in rows], pa.binary())})
+        for block, n, keys, owners, times, learn in zip(*(table.column(x).to_pylist() for x in ("block", "n", "keys", "owners", "times", "learn")), strict=True):
+            owner = _unpack(owners, n, "<u4")
+            blocks.append((block, np.cumsum(_unpack(keys, n, "<u8"), dtype=np.uint64), owner, _unpack(times, n, "<u4"), np.frombuffer(learn, bool)[owner]))
+        keys, times, learn = (np.concatenate([b[i] for b in blocks]) for i in (1, 3, 4))
+        order = np.argsort(keys, kind="stable")  # quick, as each block's ascend
+        first, place = _distinct(keys[order])
+        known, group = keys[order[first]], np.empty(len(keys), np.int64)
+        group[order] = place
+        count = np.bincount(group, times * learn, len(known)).astype(np.int64)
+        grams = int(np.searchsorted(known, _WORD_KEY))
+        triples = known[:grams].view(np.int64)
+        log_score, log_base, is_known = np.zeros(len(known)), np.zeros(len(known)), np.zeros(len(known), bool)
+        log_score[:grams] = Trie.build(model, triples, count[:grams]).log_score(model, triples)
+        log_base[grams:] = np.log10(model.base(count[grams:]))
+        is_known[grams:] = count[grams:] > 0
+        sums, at = [], 0
+        for _, _, owner, times, _ in blocks:
+            mine = group[at : at + len(owner)]
+            at += len(owner)
+            texts = np.flatnonzero(np.bincount(owner))
+            sums.append(texts.astype(np.uint32).tobytes() + np.stack([np.bincount(owner, times * x[mine])[texts] for x in (is_known, log_base, log_score)]).tobytes())
+        return table.select(["block", "ids", "missing", "known"]).append_column("sums", pa.array(sums, pa.binary()))
 
     return score
 
 
-def _gather(train_tokens: int):
+def _gather(model: Model):
     """Add up what the shards found for the texts of a block."""
     def gather(table: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(s, float).reshape(3, -1) for s in table.column("sums").to_pylist() if s is not None)
-        ids, missing, counts = next(r for r in zip(*(table.column(x).to_pylist() for x in "abc"), strict=True) if r[0] is not None)
-        ids, missing, counts = np.frombuffer(ids, np.int64), np.frombuffer(missing, bool), np.frombuffer(counts, float).reshape(3, -1)
+        ids, missing, known = next(r for r in zip(*(table.column(x).to_pylist() for x in ("ids", "missing", "known")), strict=True) if r[0] is not None)
+        ids, missing = np.frombuffer(ids, np.int64), np.frombuffer(missing, bool)
+        tokens, n_known, base, score = np.frombuffer(known, float).reshape(4, -1).copy()
+        for sums in table.column("sums"):
+            raw = sums.as_py()
+            texts = np.frombuffer(raw, "<u4", len(raw) // 28)
+            found = np.frombuffer(raw, np.uint8)[4 * len(texts) :].copy().view(float).reshape(3, -1)
+            n_known[texts] += found[0]
+            base[texts] += found[1]
+            score[texts] += found[2]
+        # A word's probability in its class has the numerator of its base probability, but for unknown ones.
+        score += base + tokens * np.log10(model.total()) + (tokens - n_known.round()) * np.log10(model.unknown() / 0.1)
         held = [m or held_out(int(i)) for i, m in zip(ids, missing, strict=True)]
-        return pa.table({"doc_id": pa.array(ids, mask=missing), "held_out": pa.array(held, pa.bool_()), "n_tokens": pa.array(counts[0].astype(np.int64)),
-                         "n_known": pa.array((counts[1] + sums[0]).round().astype(np.int64)), "train_tokens": pa.array(np.full(len(ids), train_tokens)),
-                         "base_score": pa.array(counts[2] + sums[1]), "score": pa.array(sums[2])})
+        return pa.table({"doc_id": pa.array(ids, mask=missing), "held_out": pa.array(held, pa.bool_()), "n_tokens": pa.array(tokens.astype(np.int64)),
+                         "n_known": pa.array(n_known.round().astype(np.int64)), "train_tokens": pa.array(np.full(len(ids), model.tokens)),
+                         "base_score": pa.array(base), "score": pa.array(score)})
 
     return gather
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def _learn_model(docs: DataFrame, common_words: int, frequent: int) -> Model:
+    counts = staged(docs.mapInArrow(_count(frequent), "is_word boolean, key long, n long").groupBy("is_word", "key").agg(F.sum("n").alias("n")), "word-counts")
+    words = counts.where("is_word")
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    common = words.orderBy(F.desc("n"), "key").limit(common_words).toPandas()
+    hashes = common["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    number = F.when(F.col("key") == int(_END), _END_CLASS).otherwise(F.shiftrightunsigned("key", 64 - _BITS) % _END_CLASS)
+    classes = words.groupBy(number.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    class_count, class_words = np.zeros(_CLASSES), np.zeros(_CLASSES)
+    class_count[classes["class"].to_numpy(np.int64)] = classes["n"]
+    class_words[classes["class"].to_numpy(np.int64)] = classes["words"]
+
+    found = counts.where(~F.col("is_word") & (F.col("n") * 2 * frequent >= tokens)).select("key").toPandas()  # at most 4 * frequent
+    grams = np.sort(found["key"].to_numpy(np.int64))
+    exact = docs.mapInArrow(_count_grams(grams), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+    gram_counts = np.zeros(len(grams), np.int64)
+    gram_counts[np.searchsorted(grams, exact["key"].to_numpy(np.int64))] = exact["n"]
+    return Model(hashes[order], common["n"].to_numpy(np.int64)[order], tokens, distinct, class_count, class_words, grams, gram_counts)
+
+
+def score_texts(docs: DataFrame, common_words: int = COMMON_WORDS, frequent: int = FREQUENT, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Train on nine tenths of the documents and score all of them.
 
     ``docs`` has ``doc_id`` (integer) and ``text``; other columns are ignored.
@@ -254,19 +437,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``base_score`` (log10 probability by word frequencies alone) and ``score``
     (by the model). Null and empty texts have only an end. Rows without an id
     are scored but never learnt from. An empty table gives an empty result.
+    The other arguments only say where words and n-grams are counted.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counts = staged(docs.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    words = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    vocabulary = Vocabulary(words[order], common["n"].to_numpy(np.int64)[order], tokens, distinct)
-
-    blocks = staged(docs.mapInArrow(_deal(vocabulary, tokens // SHARD_TOKENS + 1), "shard long, block long, a binary, b binary, c binary"), "word-pairs")
-    scored = blocks.where("shard >= 0").groupBy("shard").applyInArrow(_score(vocabulary), "block long, sums binary")
-    return (scored.unionByName(blocks.where("shard < 0").drop("shard"), allowMissingColumns=True).groupBy("block").applyInArrow(
-        _gather(tokens), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    model = _learn_model(docs, common_words, frequent)
+    return docs.mapInArrow(_deal(model, model.tokens // shard_tokens + 1), _DEALT).groupBy("shard").applyInArrow(
+        _score(model), "block long, ids binary, missing binary, known binary, sums binary").groupBy("block").applyInArrow(
+        _gather(model), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
