@@ -23,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ FREQUENT = 1 << 15
 #: Weights of the shorter context's probability against the counts after one word and after two.
 PRIOR_AFTER_ONE, PRIOR_AFTER_TWO = 2000.0, 5.0
 #: Tokens that one shard holds.
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 2_000_000
 #: Text bytes of one block of n-grams.
 BLOCK_BYTES = 8_000_000
 
@@ -123,6 +123,11 @@ class Level(NamedTuple):
         return np.where(known, at + first, -1)
 
 
+def _unknown(distinct: int) -> float:
+    """Count that unknown words have in each class: in all, as many are expected as there are known ones."""
+    return 0.1 * max(1, distinct) / _CLASSES
+
+
 class Model(NamedTuple):
     """What every task knows: common words, the classes, and frequent n-grams. Its size does not depend on the corpus."""
 
@@ -131,7 +136,7 @@ class Model(NamedTuple):
     tokens: int
     distinct: int
     class_count: np.ndarray  #: tokens of each class
-    class_words: np.ndarray  #: distinct words of each class
+    class_mass: np.ndarray  #: the same, smoothed
     grams: np.ndarray  #: keys of frequent pairs and triples, ascending
     gram_counts: np.ndarray
 
@@ -142,13 +147,9 @@ class Model(NamedTuple):
     def base(self, count: np.ndarray) -> np.ndarray:
         return (count + 0.1) / self.total()
 
-    def unknown(self) -> float:
-        """Count that unknown words have in each class: in all, as many are expected as there are known ones."""
-        return 0.1 * max(1, self.distinct) / _CLASSES
-
     def mass(self, word: np.ndarray) -> np.ndarray:
         """Smoothed count of classes."""
-        return self.class_count[word] + 0.1 * self.class_words[word] + self.unknown()
+        return self.class_mass[word].astype(float)
 
     def frequent(self, keys: np.ndarray) -> np.ndarray:
         """Counts of frequent n-grams, -1 for others."""
@@ -258,10 +259,10 @@ def _unpack(packed: bytes, n: int, dtype: str) -> np.ndarray:
 _DEALT = "shard long, block long, n long, keys binary, owners binary, times binary, learn binary, ids binary, missing binary, known binary"
 
 
-def _deal(model: Model, shards: int):
+def _deal(shared: Broadcast[Model], shards: int):
     """Each block's n-grams and rare words by shard, and with one of them what is known of its texts already."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        model, block = shared.value, TaskContext.get().partitionId() << 32
         after_start = np.log10(model.class_count[_END_CLASS] + PRIOR_AFTER_TWO)
         log_base, log_mass = np.append(np.log10(model.base(model.counts)), 0), np.log10(model.mass(np.arange(_CLASSES)))
         for batch in batches:
@@ -354,10 +355,10 @@ class Trie(NamedTuple):
         return out
 
 
-def _score(model: Model):
+def _score(shared: Broadcast[Model]):
     """Count a shard's n-grams and rare words in the training texts and score all texts by them."""
     def score(table: pa.Table) -> pa.Table:
-        blocks = []
+        model, blocks = shared.value, []
         for block, n, keys, owners, times, learn in zip(*(table.column(x).to_pylist() for x in ("block", "n", "keys", "owners", "times", "learn")), strict=True):
             owner = _unpack(owners, n, "<u4")
             blocks.append((block, np.cumsum(_unpack(keys, n, "<u8"), dtype=np.uint64), owner, _unpack(times, n, "<u4"), np.frombuffer(learn, bool)[owner]))
@@ -384,7 +385,7 @@ def _score(model: Model):
     return score
 
 
-def _gather(model: Model):
+def _gather(train_tokens: int, total: float, unknown: float):
     """Add up what the shards found for the texts of a block."""
     def gather(table: pa.Table) -> pa.Table:
         ids, missing, known = next(r for r in zip(*(table.column(x).to_pylist() for x in ("ids", "missing", "known")), strict=True) if r[0] is not None)
@@ -398,10 +399,10 @@ def _gather(model: Model):
             base[texts] += found[1]
             score[texts] += found[2]
         # A word's probability in its class has the numerator of its base probability, but for unknown ones.
-        score += base + tokens * np.log10(model.total()) + (tokens - n_known.round()) * np.log10(model.unknown() / 0.1)
+        score += base + tokens * np.log10(total) + (tokens - n_known.round()) * np.log10(unknown / 0.1)
         held = [m or held_out(int(i)) for i, m in zip(ids, missing, strict=True)]
         return pa.table({"doc_id": pa.array(ids, mask=missing), "held_out": pa.array(held, pa.bool_()), "n_tokens": pa.array(tokens.astype(np.int64)),
-                         "n_known": pa.array(n_known.round().astype(np.int64)), "train_tokens": pa.array(np.full(len(ids), model.tokens)),
+                         "n_known": pa.array(n_known.round().astype(np.int64)), "train_tokens": pa.array(np.full(len(ids), train_tokens)),
                          "base_score": pa.array(base), "score": pa.array(score)})
 
     return gather
@@ -415,17 +416,17 @@ def _learn_model(docs: DataFrame, common_words: int, frequent: int) -> Model:
     hashes = common["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     number = F.when(F.col("key") == int(_END), _END_CLASS).otherwise(F.shiftrightunsigned("key", 64 - _BITS) % _END_CLASS)
-    classes = words.groupBy(number.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    class_count, class_words = np.zeros(_CLASSES), np.zeros(_CLASSES)
-    class_count[classes["class"].to_numpy(np.int64)] = classes["n"]
-    class_words[classes["class"].to_numpy(np.int64)] = classes["words"]
+    classes = words.groupBy(number.cast("int").alias("class")).agg(
+        F.sum("n").cast("float").alias("n"), (F.sum("n") + 0.1 * F.count("*") + _unknown(distinct)).cast("float").alias("mass")).toPandas()
+    class_count, class_mass = np.zeros(_CLASSES, np.float32), np.full(_CLASSES, _unknown(distinct), np.float32)
+    class_count[classes["class"]], class_mass[classes["class"]] = classes["n"], classes["mass"]
 
     found = counts.where(~F.col("is_word") & (F.col("n") * 2 * frequent >= tokens)).select("key").toPandas()  # at most 4 * frequent
     grams = np.sort(found["key"].to_numpy(np.int64))
     exact = docs.mapInArrow(_count_grams(grams), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
     gram_counts = np.zeros(len(grams), np.int64)
     gram_counts[np.searchsorted(grams, exact["key"].to_numpy(np.int64))] = exact["n"]
-    return Model(hashes[order], common["n"].to_numpy(np.int64)[order], tokens, distinct, class_count, class_words, grams, gram_counts)
+    return Model(hashes[order], common["n"].to_numpy(np.int64)[order], tokens, distinct, class_count, class_mass, grams, gram_counts)
 
 
 def score_texts(docs: DataFrame, common_words: int = COMMON_WORDS, frequent: int = FREQUENT, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
@@ -441,9 +442,10 @@ def score_texts(docs: DataFrame, common_words: int = COMMON_WORDS, frequent: int
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     model = _learn_model(docs, common_words, frequent)
-    return docs.mapInArrow(_deal(model, model.tokens // shard_tokens + 1), _DEALT).groupBy("shard").applyInArrow(
-        _score(model), "block long, ids binary, missing binary, known binary, sums binary").groupBy("block").applyInArrow(
-        _gather(model), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(_deal(shared, model.tokens // shard_tokens + 1), _DEALT).groupBy("shard").applyInArrow(
+        _score(shared), "block long, ids binary, missing binary, known binary, sums binary").groupBy("block").applyInArrow(
+        _gather(model.tokens, model.total(), _unknown(model.distinct)), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
