@@ -412,21 +412,22 @@ def _learn_model(docs: DataFrame, common_words: int, frequent: int) -> Model:
     counts = staged(docs.mapInArrow(_count(frequent), "is_word boolean, key long, n long").groupBy("is_word", "key").agg(F.sum("n").alias("n")), "word-counts")
     words = counts.where("is_word")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("n"), "key").limit(common_words).toPandas()
-    hashes = common["key"].to_numpy(np.int64).view(np.uint64)
+    common = words.orderBy(F.desc("n"), "key").limit(common_words).toArrow()
+    hashes = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     number = F.when(F.col("key") == int(_END), _END_CLASS).otherwise(F.shiftrightunsigned("key", 64 - _BITS) % _END_CLASS)
     classes = words.groupBy(number.cast("int").alias("class")).agg(
-        F.sum("n").cast("float").alias("n"), (F.sum("n") + 0.1 * F.count("*") + _unknown(distinct)).cast("float").alias("mass")).toPandas()
+        F.sum("n").cast("float").alias("n"), (F.sum("n") + 0.1 * F.count("*") + _unknown(distinct)).cast("float").alias("mass")).toArrow()
     class_count, class_mass = np.zeros(_CLASSES, np.float32), np.full(_CLASSES, _unknown(distinct), np.float32)
-    class_count[classes["class"]], class_mass[classes["class"]] = classes["n"], classes["mass"]
+    number = classes["class"].to_numpy()
+    class_count[number], class_mass[number] = classes["n"].to_numpy(), classes["mass"].to_numpy()
 
-    found = counts.where(~F.col("is_word") & (F.col("n") * 2 * frequent >= tokens)).select("key").toPandas()  # at most 4 * frequent
-    grams = np.sort(found["key"].to_numpy(np.int64))
-    exact = docs.mapInArrow(_count_grams(grams), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+    found = counts.where(~F.col("is_word") & (F.col("n") * 2 * frequent >= tokens)).select("key").toArrow()  # at most 4 * frequent
+    grams = np.sort(found["key"].to_numpy())
+    exact = docs.mapInArrow(_count_grams(grams), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     gram_counts = np.zeros(len(grams), np.int64)
-    gram_counts[np.searchsorted(grams, exact["key"].to_numpy(np.int64))] = exact["n"]
-    return Model(hashes[order], common["n"].to_numpy(np.int64)[order], tokens, distinct, class_count, class_mass, grams, gram_counts)
+    gram_counts[np.searchsorted(grams, exact["key"].to_numpy())] = exact["n"].to_numpy()
+    return Model(hashes[order], common["n"].to_numpy()[order], tokens, distinct, class_count, class_mass, grams, gram_counts)
 
 
 def score_texts(docs: DataFrame, common_words: int = COMMON_WORDS, frequent: int = FREQUENT, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
