@@ -10,7 +10,7 @@ aggregate that is pre-combined in the map tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordervault.contracts import KNOWN_STATUSES
@@ -335,3 +335,73 @@ SELECT o.order_id, o.status AS stored_status, o.updated_at, l.requested_status,
 FROM o JOIN latest l USING (order_id)
 WHERE o.updated_at IS NULL OR l.requested_at > o.updated_at
 """
+
+
+def sales_star_rollup(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Sales per month and category (in lower case), with subtotals and a grand total.
+
+    Lines of unknown orders or products count under a NULL month or category.
+    Lines are first summed per order and product, so that a best-seller meets
+    the catalogue once an order; one row of each order stands for it where
+    categories are added up, so no level needs a distinct count.
+    """
+    sums = F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    per_product = items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"), F.sum(line_total()).alias("revenue"))
+    categories = products.select("product_id", F.lower("category").alias("category"))
+    per_category = per_product.join(categories, "product_id", "left").groupBy("order_id", "category").agg(*sums)
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    months = distinct_orders(orders, "order_date").select("order_id", month_start("order_date").alias("month"))
+    cells = (per_category.withColumn("first", first.cast("int")).join(months, "order_id", "left")
+             .groupBy("month", "category").agg(F.count(F.lit(1)).alias("with_category"), F.sum("first").alias("first"), *sums))
+    level = (F.when(F.grouping("month") + F.grouping("category") == 2, "all").when(F.grouping("month") == 1, "category")
+             .when(F.grouping("category") == 1, "month").otherwise("month_category"))
+    return (cells.cube("month", "category")
+            .agg(level.alias("level"), F.when(F.grouping("category") == 1, F.sum("first")).otherwise(F.sum("with_category")).alias("n_orders"), *sums)
+            .select("level", "month", "category", "n_orders", "units", F.col("revenue").cast("decimal(38,2)").alias("revenue")))
+
+
+def customer_cohort_retention(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered again how many months later, and for how much.
+
+    Orders are summed per customer and month before they are compared with
+    the customer's first month, so an account with many orders is a few rows.
+    """
+    per_month = (distinct_orders(orders, "customer_id", "order_date").join(per_order_lines(items), "order_id", "left")
+                 .groupBy("customer_id", month_start("order_date").alias("month")).agg(F.sum("lines_value").alias("lines_value"))
+                 .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id"))))
+    month_no = 12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")
+    cells = per_month.groupBy("cohort", month_no.cast("int").alias("month_no")).agg(
+        F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("lines_value"), _zero_money()).cast("decimal(38,2)").alias("lines_value"))
+    size = F.max(F.when(F.col("month_no") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return cells.select("cohort", "month_no", size.alias("cohort_size"), "customers", "lines_value")
+
+
+def sales_star_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    t = LandedTables(spark, root)
+    return sales_star_rollup(t.products, t.orders, t.order_items)
+
+
+def customer_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    t = LandedTables(spark, root)
+    return customer_cohort_retention(t.orders, t.order_items)
+
+
+SALES_STAR_ROLLUP_SQL = """
+WITH o AS (SELECT DISTINCT order_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM shop_orders),
+f AS (SELECT i.order_id, o.month, lower(p.category) AS category, i.quantity, i.quantity * i.unit_price AS value
+      FROM shop_order_items i LEFT JOIN o USING (order_id) LEFT JOIN shop_products p USING (product_id))
+SELECT CASE grouping(month, category) WHEN 0 THEN 'month_category' WHEN 1 THEN 'month' WHEN 2 THEN 'category' ELSE 'all' END AS level,
+       month, category, count(DISTINCT order_id) AS n_orders, sum(quantity) AS units, CAST(sum(value) AS DECIMAL(38,2)) AS revenue
+FROM f GROUP BY CUBE (month, category) HAVING count(*) > 0
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM shop_orders),
+v AS (SELECT order_id, sum(quantity * unit_price) AS value FROM shop_order_items GROUP BY order_id),
+c AS (SELECT customer_id, min(month) AS cohort FROM o GROUP BY customer_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS month_no, cohort_size, count(DISTINCT customer_id) AS customers,
+       CAST(coalesce(sum(value), 0) AS DECIMAL(38,2)) AS lines_value
+FROM o JOIN c USING (customer_id) JOIN s USING (cohort) LEFT JOIN v USING (order_id)
+GROUP BY 1, 2, 3
+"""
