@@ -33,3 +33,12 @@ def test_harmless_values_are_left(detector):
     values = shaped(HARMLESS_SHAPES + unseen, 40, seed=98)
     taken = [v for v in values if secrets(f"It said {v} and then", detector)]
     assert len(taken) <= 0.02 * len(values), taken
+
+
+def test_every_candidate_of_every_document_is_learned_from(spark):
+    # Made-up paths that look like tokens but for a slash, far down in a long text.
+    paths = shaped(("{w16}/{w7}",), 3000, seed=7)
+    texts = [f"on {v} we met" for v in shaped(("{d4}-{d2}-{d2}",), 20, seed=8)] + [" ".join([*shaped(("{d4}-{d2}-{d2}",), 30, seed=9), *paths])]
+    detector = personal_data.fit_detector(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    alike = shaped(("{w16}~{w7}",), 100, seed=10)
+    assert sum(bool(secrets(f"It said {v} and then", detector)) for v in alike) <= 5
