@@ -182,3 +182,19 @@ def test_a_round_shuffles_only_its_frontier(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_no_round_passes_a_table_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df.checkpoint()
+
+    monkeypatch.setattr(g, "checkpointed", recorded)
+    edges = frame(spark, {(i, i + 1) for i in range(5)} | {(5, 2)})
+    reached = g.bfs(edges, spark.createDataFrame([(0,)], "node_id bigint"))
+    assert {r["node_id"]: r["distance"] for r in reached.collect()} == {i: i for i in range(6)}
+    found = g.strong_components(spark.range(6).withColumnRenamed("id", "node_id"), edges)
+    assert {tuple(r) for r in found.collect()} == {(i, 2) for i in range(2, 6)}
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
