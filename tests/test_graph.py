@@ -198,3 +198,9 @@ def test_no_round_passes_a_table_through_the_driver(spark, monkeypatch):
     found = g.strong_components(spark.range(6).withColumnRenamed("id", "node_id"), edges)
     assert {tuple(r) for r in found.collect()} == {(i, 2) for i in range(2, 6)}
     assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
+def test_partitions_do_not_pile_up_over_rounds(spark):
+    reached = g.bfs(frame(spark, {(i, i + 1) for i in range(20)}), spark.createDataFrame([(0,)], "node_id bigint").coalesce(1))
+    assert reached.count() == 21
+    assert reached.rdd.getNumPartitions() <= 2 * g.FOLD_EVERY
