@@ -220,13 +220,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     dealt = items.withColumn("part", F.pmod(F.hash("item_id", "words"), F.lit(max(parts, 1))))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = f"doc_id long, start long, size long, words array<long>, keys {_KEYS}"
-    found = [spark.createDataFrame([], schema)]
+    found = []
     for part in range(parts):
         some = dealt.where(F.col("part") == part)
         values = lambda column: some.select(F.explode(column).alias("v")).distinct().toPandas()["v"].to_numpy(np.int64).view(np.uint64)
         sizes = sorted(r.size for r in some.select("size").distinct().collect())  # lengths, not items
         found.append(texts.mapInArrow(_candidates(values("grams"), values("keys"), sizes), schema))
-    windows = staged(reduce(DataFrame.unionByName, found), "benchmark-windows")
+    windows = staged(reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema), "benchmark-windows")
 
     keyed = windows.select("doc_id", "start", "size", F.explode("keys").alias("key"))
     item_keys = items.select("item_id", F.explode("keys").alias("key"))
@@ -240,8 +240,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep documents without a benchmark item, with all columns; rows without an id all stay."""
-    found = benchmark_passages(docs, benchmark).select("doc_id").distinct()
+    """Keep documents without a benchmark item, with all columns; rows without an id all stay.
+
+    The ids of the others are written first: once Spark knows how few they are, it
+    sends them to the documents and need not shuffle all texts to meet them.
+    """
+    found = staged(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "contaminated-documents")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -62,3 +62,13 @@ def test_text_made_of_benchmark_items_stays_small(made_up):
     found = list(search(iter([pa.record_batch({"doc_id": pa.array([1]), "text": pa.array([text])})])))
     assert max(b.num_rows for b in found) <= decontamination.CHUNK
     assert sum(b.num_rows for b in found) >= 120 * len(items)
+
+
+def test_texts_stay_in_place_when_few_documents_are_dropped(spark, made_up):
+    docs, items = made_up
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], f"{key} long, text string")
+    kept = decontamination.drop_contaminated(frame(docs, "doc_id"), frame(items, "item_id"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    clean = {d for d, text in docs.items() if all(least_edits(item, text) > len(item) // 10 for item in items.values())}
+    assert 0 < len(clean) < len(docs) and {r.doc_id for r in kept.collect()} == clean
