@@ -108,7 +108,7 @@ class Level(NamedTuple):
     def build(cls, contexts: int, successors: np.ndarray, *logs: np.ndarray) -> Level:
         pointers = EliasFano.build(np.searchsorted(successors, np.arange(contexts + 1) << _BITS))
         levels = [sequence._replace(low=_mapped(sequence.low), high=_mapped(sequence.high)) for sequence in (pointers, EliasFano.build(successors))]
-        return cls(*levels, _mapped(np.round(np.stack(logs, 1) * _STEPS).astype(np.int16)))
+        return cls(*levels, _mapped(np.stack([np.round(log * _STEPS).astype(np.int16) for log in logs], 1)))
 
     def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Number of each word among the successors of its context, -1 if it is none; contexts ascend."""
@@ -176,15 +176,11 @@ def held_out(doc_id: int | None) -> bool:
     return doc_id is None or zlib.crc32(str(doc_id).encode()) % 10 == 0
 
 
-def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """Ids of the texts of each block, their tokens' hashes and the text of each token."""
-    for row, texts in text_slices(batch.column("text"), BLOCK_BYTES):
-        hashes, owners = [], []
-        for part, some in text_slices(texts):
-            words = split_words(some, lower=True)
-            hashes.append(np.insert(words.hash, words.first[1:], _END))
-            owners.append(np.repeat(np.arange(part, part + len(some)), np.diff(words.first) + 1))
-        yield batch.column("doc_id").slice(row, len(texts)).to_pylist(), np.concatenate(hashes), np.concatenate(owners)
+def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of a block's tokens and the text of each, a slice of whole texts at a time."""
+    for row, some in text_slices(texts):
+        words = split_words(some, lower=True)
+        yield np.insert(words.hash, words.first[1:], _END), np.repeat(np.arange(row, row + len(some)), np.diff(words.first) + 1)
 
 
 def _classes(hashes: np.ndarray) -> np.ndarray:
@@ -202,9 +198,10 @@ def _triples(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 def _training(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes and triples of each block's training texts."""
-    for ids, hashes, owner in _tokens(batch):
-        learn = ~np.array([held_out(i) for i in ids])[owner]
-        yield hashes[learn], _triples(hashes, owner)[learn]
+    for row, texts in text_slices(batch.column("text"), BLOCK_BYTES):
+        learn = ~np.array([held_out(i) for i in batch.column("doc_id").slice(row, len(texts)).to_pylist()])
+        slices = [(hashes[learn[owner]], _triples(hashes, owner)[learn[owner]]) for hashes, owner in _tokens(texts)]
+        yield np.concatenate([hashes for hashes, _ in slices]), np.concatenate([triples for _, triples in slices])
 
 
 def _count(frequent: int):
@@ -245,6 +242,15 @@ def _distinct(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(fresh), np.cumsum(fresh) - 1
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and the number of every entry's key among them."""
+    order = np.argsort(keys, kind="stable").astype(np.uint32)  # quick where long stretches ascend
+    first, place = _distinct(keys[order])
+    number = np.empty(len(keys), np.uint32)
+    number[order] = place
+    return keys[order[first]], number
+
+
 def _pack(array: np.ndarray) -> bytes:
     """Compress numbers, their highest bytes together."""
     return pa.compress(np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.tobytes(), "zstd", asbytes=True) if len(array) else b""
@@ -259,55 +265,81 @@ def _unpack(packed: bytes, n: int, dtype: str) -> np.ndarray:
 _DEALT = "shard long, block long, n long, keys binary, owners binary, times binary, learn binary, ids binary, missing binary, known binary"
 
 
+class _Dealt(NamedTuple):
+    """N-grams and rare words of some texts: each once a text, with its shard."""
+
+    keys: np.ndarray
+    owners: np.ndarray
+    times: np.ndarray
+    shard: np.ndarray
+
+
 def _deal(shared: Broadcast[Model], shards: int):
-    """Each block's n-grams and rare words by shard, and with one of them what is known of its texts already."""
+    """Each block's n-grams and rare words by shard, and with one of them what is known of its texts already.
+
+    A block is worked on in slices, so that only what the shards get is held for all of it.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, block = shared.value, TaskContext.get().partitionId() << 32
-        after_start = np.log10(model.class_count[_END_CLASS] + PRIOR_AFTER_TWO)
         log_base, log_mass = np.append(np.log10(model.base(model.counts)), 0), np.log10(model.mass(np.arange(_CLASSES)))
         for batch in batches:
-            for ids, hashes, owner in _tokens(batch):
-                n = len(ids)
-                at = np.minimum(np.searchsorted(model.words, hashes), max(0, len(model.words) - 1))
-                common = model.words[at] == hashes if len(model.words) else np.zeros(len(hashes), bool)
-                base = np.where(common, log_base[at], 0)
-                triples = _triples(hashes, owner)
-                own = -np.bincount(owner, log_mass[triples >> _BITS & _START], n) - after_start
-                keys = np.concatenate([triples.view(np.uint64), hashes[~common] | _WORD_KEY])
-                owners = np.concatenate([owner, owner[~common]])
-                order = np.argsort(keys, kind="stable")  # texts stay in order within a key
-                keys, owners = keys[order], owners[order]
-                first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])]))
-                times = np.diff(np.append(first, len(keys)))
-                keys, owners = keys[first], owners[first]
-
-                grams = int(np.searchsorted(keys, _WORD_KEY))
-                triples = keys[:grams].view(np.int64)
-                count, pair_count = model.frequent(triples), model.frequent(_pair_key(triples >> _BITS))
-                here = count >= 0  # its pair is frequent too
-                own += np.bincount(owners[:grams][here], times[:grams][here] * _log_score(model, triples[here], count[here], pair_count[here]), n)
-                shard = np.concatenate([mix(np.where(pair_count >= 0, triples, triples >> _BITS).view(np.uint64)), mix(keys[grams:])]) % np.uint64(shards)
-                shard[:grams][here] = shards
-                order = np.argsort(shard.astype(np.uint32), kind="stable")
-                bounds = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-                learn = np.array([not held_out(i) for i in ids]).tobytes()
-                known = np.stack([np.bincount(owner, minlength=n), np.bincount(owner, common, n), np.bincount(owner, base, n), own])
-                about = np.array([i or 0 for i in ids], np.int64).tobytes(), np.array([i is None for i in ids]).tobytes(), known.tobytes()
-                home = (block >> 32) % shards
-                rows = []
-                for k in range(shards):
-                    mine = order[bounds[k] : bounds[k + 1]]
-                    if len(mine) or k == home:
-                        rows.append((k, block, len(mine), _pack(np.diff(keys[mine], prepend=np.uint64(0))), _pack(owners[mine].astype(np.uint32)),
-                                     _pack(times[mine].astype(np.uint32)), learn, *(about if k == home else (None, None, None))))
+            for row, texts in text_slices(batch.column("text"), BLOCK_BYTES):
+                ids = batch.column("doc_id").slice(row, len(texts)).to_pylist()
+                known = np.zeros((4, len(ids)))
+                known[3] -= np.log10(model.class_count[_END_CLASS] + PRIOR_AFTER_TWO)  # after the start
+                slices = [_deal_slice(model, shards, log_base, log_mass, known, *tokens) for tokens in _tokens(texts)]
+                yield _dealt_rows(slices, shards, block, ids, known)
                 block += 1
-                types = [pa.int64()] * 3 + [pa.binary()] * 7
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                                                 [field.split()[0] for field in _DEALT.split(", ")])
 
     return deal
 
 
+def _deal_slice(model: Model, shards: int, log_base: np.ndarray, log_mass: np.ndarray, known: np.ndarray, hashes: np.ndarray, owner: np.ndarray) -> _Dealt:
+    """What the shards get of a slice; what is known of its texts is added to ``known``."""
+    n = known.shape[1]
+    at = np.minimum(np.searchsorted(model.words, hashes), max(0, len(model.words) - 1))
+    common = model.words[at] == hashes if len(model.words) else np.zeros(len(hashes), bool)
+    triples = _triples(hashes, owner)
+    known += np.bincount(owner, minlength=n), np.bincount(owner, common, n), np.bincount(owner, np.where(common, log_base[at], 0), n), -np.bincount(owner, log_mass[triples >> _BITS & _START], n)
+    keys = np.concatenate([triples.view(np.uint64), hashes[~common] | _WORD_KEY])
+    owners = np.concatenate([owner, owner[~common]])
+    order = np.argsort(keys, kind="stable")  # texts stay in order within a key
+    keys, owners = keys[order], owners[order]
+    first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])]))
+    times = np.diff(np.append(first, len(keys)))
+    keys, owners = keys[first], owners[first]
+
+    grams = int(np.searchsorted(keys, _WORD_KEY))
+    triples = keys[:grams].view(np.int64)
+    count, pair_count = model.frequent(triples), model.frequent(_pair_key(triples >> _BITS))
+    here = count >= 0  # its pair is frequent too
+    known[3] += np.bincount(owners[:grams][here], times[:grams][here] * _log_score(model, triples[here], count[here], pair_count[here]), n)
+    shard = np.concatenate([mix(np.where(pair_count >= 0, triples, triples >> _BITS).view(np.uint64)), mix(keys[grams:])]) % np.uint64(shards)
+    away = np.append(~here, np.ones(len(keys) - grams, bool))
+    return _Dealt(keys[away], owners[away].astype(np.uint32), times[away].astype(np.uint32), shard[away].astype(np.min_scalar_type(shards)))
+
+
+def _dealt_rows(slices: list[_Dealt], shards: int, block: int, ids: list, known: np.ndarray) -> pa.RecordBatch:
+    """A block's row for each shard that gets anything of it."""
+    dealt = _Dealt(*map(np.concatenate, zip(*slices, strict=True)))
+    slices.clear()
+    order = np.argsort(dealt.keys, kind="stable")  # quick, as each slice's ascend
+    order = order[np.argsort(dealt.shard[order], kind="stable")]
+    bounds = np.append(0, np.cumsum(np.bincount(dealt.shard, minlength=shards)))
+    learn = np.array([not held_out(i) for i in ids]).tobytes()
+    about = np.array([i or 0 for i in ids], np.int64).tobytes(), np.array([i is None for i in ids]).tobytes(), known.tobytes()
+    home = (block >> 32) % shards
+    rows = []
+    for k in range(shards):
+        mine = order[bounds[k] : bounds[k + 1]]
+        if len(mine) or k == home:
+            rows.append((k, block, len(mine), _pack(np.diff(dealt.keys[mine], prepend=np.uint64(0))), _pack(dealt.owners[mine]),
+                         _pack(dealt.times[mine]), learn, *(about if k == home else (None, None, None))))
+    types = [pa.int64()] * 3 + [pa.binary()] * 7
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                                      [field.split()[0] for field in _DEALT.split(", ")])
+
+
 def _log_score(model: Model, triples: np.ndarray, count: np.ndarray, pair_count: np.ndarray) -> np.ndarray:
     """What an occurrence adds to its text's score: its own numerator, and the denominator of the token after it."""
     chance = model.after_one(triples >> _BITS, pair_count)
@@ -358,28 +390,29 @@ class Trie(NamedTuple):
 def _score(shared: Broadcast[Model]):
     """Count a shard's n-grams and rare words in the training texts and score all texts by them."""
     def score(table: pa.Table) -> pa.Table:
-        model, blocks = shared.value, []
-        for block, n, keys, owners, times, learn in zip(*(table.column(x).to_pylist() for x in ("block", "n", "keys", "owners", "times", "learn")), strict=True):
-            owner = _unpack(owners, n, "<u4")
-            blocks.append((block, np.cumsum(_unpack(keys, n, "<u8"), dtype=np.uint64), owner, _unpack(times, n, "<u4"), np.frombuffer(learn, bool)[owner]))
-        keys, times, learn = (np.concatenate([b[i] for b in blocks]) for i in (1, 3, 4))
-        order = np.argsort(keys, kind="stable")  # quick, as each block's ascend
-        first, place = _distinct(keys[order])
-        known, group = keys[order[first]], np.empty(len(keys), np.int64)
-        group[order] = place
-        count = np.bincount(group, times * learn, len(known)).astype(np.int64)
+        model, sizes = shared.value, table.column("n").to_numpy()
+        stops = np.cumsum(sizes)
+        places = [slice(stop - size, stop) for size, stop in zip(sizes.tolist(), stops.tolist(), strict=True)]
+        keys, taught = np.empty(stops[-1], np.uint64), np.empty(stops[-1], np.uint32)
+        for mine, packed, owners, times, learn in zip(places, *(table.column(x) for x in ("keys", "owners", "times", "learn")), strict=True):
+            n = mine.stop - mine.start
+            np.cumsum(_unpack(packed.as_py(), n, "<u8"), out=keys[mine])
+            taught[mine] = _unpack(times.as_py(), n, "<u4") * np.frombuffer(learn.as_py(), bool)[_unpack(owners.as_py(), n, "<u4")]
+        known, group = _numbered(keys)
+        del keys
+        count = np.bincount(group, taught, len(known)).astype(np.int64)
+        del taught
         grams = int(np.searchsorted(known, _WORD_KEY))
         triples = known[:grams].view(np.int64)
         log_score, log_base, is_known = np.zeros(len(known)), np.zeros(len(known)), np.zeros(len(known), bool)
         log_score[:grams] = Trie.build(model, triples, count[:grams]).log_score(model, triples)
         log_base[grams:] = np.log10(model.base(count[grams:]))
         is_known[grams:] = count[grams:] > 0
-        sums, at = [], 0
-        for _, _, owner, times, _ in blocks:
-            mine = group[at : at + len(owner)]
-            at += len(owner)
+        sums = []
+        for mine, owners, times in zip(places, table.column("owners"), table.column("times"), strict=True):
+            owner, often, entry = _unpack(owners.as_py(), mine.stop - mine.start, "<u4"), _unpack(times.as_py(), mine.stop - mine.start, "<u4"), group[mine]
             texts = np.flatnonzero(np.bincount(owner))
-            sums.append(texts.astype(np.uint32).tobytes() + np.stack([np.bincount(owner, times * x[mine])[texts] for x in (is_known, log_base, log_score)]).tobytes())
+            sums.append(texts.astype(np.uint32).tobytes() + np.stack([np.bincount(owner, often * x[entry])[texts] for x in (is_known, log_base, log_score)]).tobytes())
         return table.select(["block", "ids", "missing", "known"]).append_column("sums", pa.array(sums, pa.binary()))
 
     return score
