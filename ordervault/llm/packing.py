@@ -104,7 +104,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, max_tokens: in
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
                 doc_ids = batch.column("doc_id").slice(at, len(texts)).to_pylist()
-                for doc, ids in zip(doc_ids, encode(texts.to_pylist()), strict=True):
+                for doc, ids in zip(doc_ids, encode(texts), strict=True):
                     ids += end
                     cuts = [0, *range(len(ids) % width or width, len(ids) + 1, width)]
                     rows += [(doc, k, a // 4, (b - a) // 4, ids[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

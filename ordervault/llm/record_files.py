@@ -74,7 +74,7 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int, id
             for row, texts in text_slices(batch.column("text")):
                 ids = batch.column("doc_id").slice(row, len(texts)).to_pylist()
                 frames = [frame(struct.pack(_ID, doc is not None, doc or 0) + tokens + end)
-                          for doc, tokens in zip(ids, encode(texts.to_pylist()), strict=True)]
+                          for doc, tokens in zip(ids, encode(texts), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["record"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
