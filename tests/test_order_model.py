@@ -1,6 +1,7 @@
 """The order model on small tables, each made up for what its test shows."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -58,6 +59,21 @@ def test_mart_measures(shop):
     assert found == {10: ("c2@mail.test", 1, 3, Decimal("31.50")), 20: ("c2@mail.test", 3, 26, Decimal("39.00")), 30: ("c1@mail.test", None, None, None)}
 
 
+def test_mart_with_names_pairs_rows_like_the_mart(spark, shop):
+    def nullable(name, *rows):
+        return spark.createDataFrame(list(rows), ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in shop[name].schema))
+
+    odd = nullable("orders", (40, None, DAY, None, None, None), (50, 9, DAY, None, None, None), (None, 1, DAY, None, None, None))
+    orders = shop["orders"].union(odd).union(shop["orders"].where("order_id = 30"))
+    customers = shop["customers"].union(shop["customers"].where("customer_id = 2"))
+    items = shop["order_items"].union(nullable("order_items", (4, None, 70, 1, Decimal("4.50"))))
+    named = models.mart_order_summary(orders, customers, items, with_name=True)
+    plain = models.mart_order_summary(orders, customers, items)
+    assert sorted(map(str, named.drop("customer_name").collect())) == sorted(map(str, plain.collect()))
+    found = Counter((r["order_id"], r["customer_name"], r["item_count"]) for r in named.collect())
+    assert found == {(10, "First2 Last2", 1): 2, (20, "First2 Last2", 3): 2, (30, "First1 Last1", None): 2, (None, "First1 Last1", None): 1}
+
+
 def test_legacy_view_has_no_orders_without_lines(shop):
     legacy = by_order(models.v_order_summary(shop["orders"], shop["customers"], shop["order_items"]))
     assert {k: (r["customer_name"], r["line_count"]) for k, r in legacy.items()} == {10: ("First2 Last2", 1), 20: ("First2 Last2", 3)}

@@ -18,6 +18,12 @@ def test_mart_plan(spark, tiny):
             spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
 
+def test_names_are_joined_last(spark, tiny):
+    plan = models.mart_order_summary_with_name_job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line.split("Join ")[1].split(",")[0] for line in plan.splitlines() if "Join " in line]
+    assert joins == ["Inner", "LeftOuter"]  # from the top: customers, then line totals
+
+
 def test_key_filter_reaches_the_scan(spark, tiny):
     df = models.filter_by_key_job(spark, tiny)
     text = df._jdf.queryExecution().explainString(
