sales_star_rollup: take categories before lines are summed

Symptom: The rollup shuffled several times the size of the tables it reads.
Evidence: On 0.06 GB it shuffled 277 MB. The first of three passes over the lines, 86 MB, summed them per order and product, which turned 4,327,478 lines into 4,240,034 rows.
Fix: Lines get their category from the catalogue as they are and are summed per order and category at once. Spark still decides how the catalogue is joined; no broadcast is forced.
Effect: at 1 GB of input CPU 588 -> 443 s, shuffle 2.86 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 840 -> 437 MB; at 6 GB of input CPU 2450 -> 1795 s, shuffle 17.57 -> 10.99 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 773 -> 739 MB; with hot keys, at 1 GB of input CPU 514 -> 437 s, shuffle 2.34 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 806 -> 436 MB.

@@ -2,8 +2,8 @@
 
 Every report aggregates the order lines per order first (partial aggregation,
 one shuffle by order id), joins that to the de-duplicated orders on the same
-key, and only then rolls up to customers, products, days or months. No report
-joins raw lines to another large table, and every roll-up to a possibly hot
+key, and only then rolls up to customers, products, days or months. Raw lines
+are joined to the product catalogue only, and every roll-up to a possibly hot
 key (the marketplace account, the best-selling product) is a decomposable
 aggregate that is pre-combined in the map tasks.
 """
@@ -341,14 +341,15 @@ def sales_star_rollup(products: DataFrame, orders: DataFrame, items: DataFrame)
     """Sales per month and category (in lower case), with subtotals and a grand total.
 
     Lines of unknown orders or products count under a NULL month or category.
-    Lines are first summed per order and product, so that a best-seller meets
-    the catalogue once an order; one row of each order stands for it where
-    categories are added up, so no level needs a distinct count.
+    Lines take their category from the catalogue as they are and are first
+    summed per order and category, as an order seldom names a product twice.
+    One row of each order stands for it where categories are added up, so no
+    level needs a distinct count.
     """
     sums = F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
-    per_product = items.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"), F.sum(line_total()).alias("revenue"))
     categories = products.select("product_id", F.lower("category").alias("category"))
-    per_category = per_product.join(categories, "product_id", "left").groupBy("order_id", "category").agg(*sums)
+    per_category = (items.join(categories, "product_id", "left").groupBy("order_id", "category")
+                    .agg(F.sum("quantity").alias("units"), F.sum(line_total()).alias("revenue")))
     first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
     months = distinct_orders(orders, "order_date").select("order_id", month_start("order_date").alias("month"))
     cells = (per_category.withColumn("first", first.cast("int")).join(months, "order_id", "left")

@@ -10,7 +10,7 @@ from ordervault.contracts import CONTRACTS, ORDER_ITEMS, ORDERS
 from ordervault.operators import quality as q
 from ordervault.operators import updates as u
 from ordervault.operators.aggregates import order_totals, row_counts
-from ordervault.plans import changes, checks, models
+from ordervault.plans import changes, checks, models, reports
 from ordervault.sources.replication import ColumnCollisionError, lowercase_columns, replicate_tables
 from ordervault.sources.store import TableStore
 
@@ -34,6 +34,10 @@ def table(spark, name, *rows):
     return spark.createDataFrame(list(rows), CONTRACTS[name].schema)
 
 
+def nullable(spark, name, *rows):
+    return spark.createDataFrame(list(rows), ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CONTRACTS[name].schema))
+
+
 @pytest.fixture
 def shop(spark):
     """Two customers; order 30 has no lines, and a line of order 20 was extracted twice."""
@@ -60,13 +64,10 @@ def test_mart_measures(shop):
 
 
 def test_mart_with_names_pairs_rows_like_the_mart(spark, shop):
-    def nullable(name, *rows):
-        return spark.createDataFrame(list(rows), ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in shop[name].schema))
-
-    odd = nullable("orders", (40, None, DAY, None, None, None), (50, 9, DAY, None, None, None), (None, 1, DAY, None, None, None))
+    odd = nullable(spark, "orders", (40, None, DAY, None, None, None), (50, 9, DAY, None, None, None), (None, 1, DAY, None, None, None))
     orders = shop["orders"].union(odd).union(shop["orders"].where("order_id = 30"))
     customers = shop["customers"].union(shop["customers"].where("customer_id = 2"))
-    items = shop["order_items"].union(nullable("order_items", (4, None, 70, 1, Decimal("4.50"))))
+    items = shop["order_items"].union(nullable(spark, "order_items", (4, None, 70, 1, Decimal("4.50"))))
     named = models.mart_order_summary(orders, customers, items, with_name=True)
     plain = models.mart_order_summary(orders, customers, items)
     assert sorted(map(str, named.drop("customer_name").collect())) == sorted(map(str, plain.collect()))
@@ -74,6 +75,17 @@ def test_mart_with_names_pairs_rows_like_the_mart(spark, shop):
     assert found == {(10, "First2 Last2", 1): 2, (20, "First2 Last2", 3): 2, (30, "First1 Last1", None): 2, (None, "First1 Last1", None): 1}
 
 
+def test_star_rollup_counts_lines_without_an_order_or_product(spark, shop):
+    odd = nullable(spark, "order_items", (4, None, 70, 1, Decimal("4.50")), (5, None, None, 1, Decimal("1.00")), (6, 99, 71, 1, Decimal("2.00")))
+    found = reports.sales_star_rollup(shop["products"], shop["orders"].union(shop["orders"]), shop["order_items"].union(odd)).collect()
+    month = DAY.date().replace(day=1)
+    assert Counter((*r[:5], str(r["revenue"])) for r in found) == Counter([
+        ("month_category", month, None, 1, 24, "30.00"), ("month_category", month, "hardware", 2, 5, "40.50"),
+        ("month_category", None, None, 1, 2, "5.50"), ("month_category", None, "hardware", 1, 1, "2.00"),
+        ("month", month, None, 2, 29, "70.50"), ("month", None, None, 2, 3, "7.50"),
+        ("category", None, None, 2, 26, "35.50"), ("category", None, "hardware", 3, 6, "42.50"), ("all", None, None, 4, 32, "78.00")])
+
+
 def test_legacy_view_has_no_orders_without_lines(shop):
     legacy = by_order(models.v_order_summary(shop["orders"], shop["customers"], shop["order_items"]))
     assert {k: (r["customer_name"], r["line_count"]) for k, r in legacy.items()} == {10: ("First2 Last2", 1), 20: ("First2 Last2", 3)}

@@ -1,6 +1,8 @@
-"""Physical plans of the flagship model: pruned scans, no Python, no Cartesian product."""
+"""Plans of the order mart and of reports: pruned scans, no Python, no Cartesian product."""
 
-from ordervault.plans import models
+import re
+
+from ordervault.plans import models, reports
 
 
 def plan_text(df):
@@ -24,6 +26,12 @@ def test_names_are_joined_last(spark, tiny):
     assert joins == ["Inner", "LeftOuter"]  # from the top: customers, then line totals
 
 
+def test_star_rollup_does_not_shuffle_sums_per_product(spark, tiny):
+    dealt = re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan_text(reports.sales_star_rollup_job(spark, tiny)))
+    keys = [re.sub(r"#\d+L?", "", columns) for columns in dealt]
+    assert "order_id, category" in keys and "order_id, product_id" not in keys
+
+
 def test_key_filter_reaches_the_scan(spark, tiny):
     df = models.filter_by_key_job(spark, tiny)
     text = df._jdf.queryExecution().explainString(
