op9_personal_data: look for names of credentials only before signs of assignment

Symptom: Finding personal data took far more CPU a GB than its rules and trees need.
Evidence: A profile of 12,000 documents put 5.9 of 7.3 seconds of the candidate search into one pattern, which tried nine names at every letter. It runs twice on each text, for learning and for finding.
Fix: Equals signs and colons are found first, and names are looked for only within reach before them. The pattern itself is unchanged and finds the same assignments.
Effect: at 0.6 GB of input CPU 569 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3758 -> 1274 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 12.84 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 305 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -59,6 +59,10 @@ _ASSIGNED = re.compile(
     r"""(?P<sign>\s*(?:=>|:=|==?|:)\s*)(?:(?:bearer|basic)\s+)?"""
     r"""(?:(?P<quote>\\?["'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\\\n]))+)(?P=quote)"""
     r"""|\\?["'`]?(?P<plain>(?:[^\s"'`<>&,;\\]|[&,;](?![\w.%-]*[=:]|["'`\s]))+))""")
+#: The most characters from the start of a credential's name to the spaces before the sign: the name, its rest and quotes.
+NAME_REACH = len("credential") + 40 + 4
+#: Signs of assignment, with those that follow within reach.
+_SIGNS = re.compile(f"[=:](?:[^=:]{{0,{NAME_REACH}}}[=:])*+")
 _SURE_NAME = re.compile(r"(?i)(pass(word|wd|phrase)|pwd|(client|api|app|auth|access|shared)?[_-]?(secret|token)|(api|access|secret|private|auth)[_-]?key)([_-]?(key|value))?")
 _NO_VALUE = re.compile(r"(?i)none|null|nil|true|false|undefined|[$%{(\[].*")
 #: Candidates that are no credentials: numbers, dates and versions, short names with a number, addresses and paths.
@@ -114,9 +118,29 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _assignments(text: str) -> Iterator[re.Match]:
+    """Every assignment to a credential's name, in order.
+
+    Signs of assignment are far rarer than letters in most texts, so they are
+    found first, and names are looked for only within reach before them.
+    """
+    done = 0
+    for signs in _SIGNS.finditer(text):
+        start = signs.start()
+        while start > done and text[start - 1].isspace():
+            start -= 1
+        start = max(done, start - NAME_REACH)
+        while name := _NAMES.search(text, start, signs.end()):
+            found = _ASSIGNED.match(text, name.start())
+            if found:
+                yield found
+            start = found.end() if found else name.start() + 1
+        done = max(start, signs.end())
+
+
 def _assigned_values(text: str) -> Iterator[tuple[int, int, list[float], bool]]:
     """What is assigned to a credential's name, whatever its characters."""
-    for m in _ASSIGNED.finditer(text):
+    for m in _assignments(text):
         quoted = m["quoted"] is not None
         value = m["quoted"] if quoted else m["plain"].rstrip(".,;:)]}")
         if value and not _NO_VALUE.fullmatch(value):

@@ -3,6 +3,8 @@
 All tokens are random and made up for the test.
 """
 
+import random
+
 import pytest
 
 from ordervault.llm import personal_data
@@ -42,3 +44,28 @@ def test_every_candidate_of_every_document_is_learned_from(spark):
     detector = personal_data.fit_detector(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     alike = shaped(("{w16}~{w7}",), 100, seed=10)
     assert sum(bool(secrets(f"It said {v} and then", detector)) for v in alike) <= 5
+
+
+def test_assignments_are_those_that_one_pattern_finds():
+    parts = ["password", "PWD", "token", "api", "_key", "Auth", "paſs", "credential" + "x" * 40, "=", " = ", ":", ":=", "=>", "==", " : ", " " * 60, "\n",
+             '"', "'", "\\", ")", "&", ",", "value12345678", "é", "none", ""]
+    draw, found = random.Random(11), 0
+    for _ in range(20_000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 20)))
+        expected = [m.span() for m in personal_data._ASSIGNED.finditer(text)]
+        assert [m.span() for m in personal_data._assignments(text)] == expected, text
+        found += len(expected)
+    assert found > 5000
+
+
+def test_names_far_from_a_sign_are_not_tried(monkeypatch):
+    tried = []
+
+    class Pattern:
+        def match(self, text, at):
+            tried.append(at)
+
+    monkeypatch.setattr(personal_data, "_ASSIGNED", Pattern())
+    text = "the key to it " * 100 + "is a token: look"
+    assert not list(personal_data._assigned_values(text))
+    assert 0 < len(tried) < 10 and min(tried) > len(text) - 100
